@@ -72,16 +72,16 @@ def histogram(df: DataFrame, value: str, width: float, by: Sequence[str] = (), i
     v = F.col(value) if integer else F.col(value).cast("double")
     vals = df.select(*by, v.alias("__v")).where(F.col("__v").isNotNull())
     w = F.lit(width)
-    bounds = vals.groupBy(*by).agg(F.min("__v").alias("__m"), F.max("__v").alias("__M"))
+    bounds = vals.groupBy(*by).agg(F.min("__v").alias("__min"), F.max("__v").alias("__max"))
     bounds = bounds.withColumn(
-        "__B", F.greatest(F.lit(1), F.ceil((F.col("__M") - F.col("__m")) / w).cast("int")))
+        "__B", F.greatest(F.lit(1), F.ceil((F.col("__max") - F.col("__min")) / w).cast("int")))
     binned = vals.join(bounds, by, "inner")
     binned = binned.withColumn(
-        "bin_index", F.least(F.floor((F.col("__v") - F.col("__m")) / w).cast("int"), F.col("__B") - 1))
+        "bin_index", F.least(F.floor((F.col("__v") - F.col("__min")) / w).cast("int"), F.col("__B") - 1))
     counts = binned.groupBy(*by, "bin_index").agg(F.count(F.lit(1)).alias("n"))
-    grid = bounds.select(*by, "__m", F.explode(F.sequence(F.lit(0), F.col("__B") - 1)).alias("bin_index"))
-    start = F.col("__m") + F.col("bin_index") * w
-    end = F.col("__m") + (F.col("bin_index") + 1) * w
+    grid = bounds.select(*by, "__min", F.explode(F.sequence(F.lit(0), F.col("__B") - 1)).alias("bin_index"))
+    start = F.col("__min") + F.col("bin_index") * w
+    end = F.col("__min") + (F.col("bin_index") + 1) * w
     if integer:
         start, end = start.cast("int"), end.cast("int")
     out = (grid.join(counts, [*by, "bin_index"], "left")
