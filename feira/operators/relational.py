@@ -54,9 +54,10 @@ def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], how: str =
     return df.join(F.broadcast(table), on, how)
 
 
-def translate(df: DataFrame, translation: DataFrame, key: str, value: str, out: str) -> DataFrame:
+def translate(df: DataFrame, translation: DataFrame, key: str, value: str, out: str,
+              table_key: str | None = None) -> DataFrame:
     """Attach a translated name, falling back to the key itself when it has none."""
-    t = translation.select(F.col(key).alias("__k"), F.col(value).alias("__v")).dropDuplicates(["__k"])
+    t = translation.select(F.col(table_key or key).alias("__k"), F.col(value).alias("__v")).dropDuplicates(["__k"])
     joined = df.join(F.broadcast(t), F.col(key) == F.col("__k"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__v"), F.col(key))).drop("__k", "__v")
 

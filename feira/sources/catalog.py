@@ -1,9 +1,16 @@
-"""Catalog tables: typed writes that replace earlier contents, and reads back."""
+"""Catalog tables: typed parquet tables below the warehouse folder, replaced or appended.
+
+Tables are written to ``<warehouse>/<database>.db/<name>`` and registered over that
+location, so a table written by one application is found again by the next one even
+with a session-local catalog.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.session import warehouse_dir
+
 DEFAULT_DATABASE = "feira"
 
 
@@ -11,21 +18,29 @@ def qualified(name: str, database: str = DEFAULT_DATABASE) -> str:
     return f"{database}.{name}"
 
 
+def table_location(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> str:
+    return f"{warehouse_dir(spark).rstrip('/')}/{database}.db/{name}"
+
+
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
 def save_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE, mode: str = "overwrite",
                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a parquet catalog table (replacing it by default) and return a scan of it.
-
-    Returning the stored table instead of the input plan means later actions read the
-    written files rather than recomputing the job.
-    """
+    """Write ``df`` as a parquet table (replacing it by default, or appending) and return a
+    scan of the stored rows, so later actions read the files instead of recomputing."""
     spark = df.sparkSession
     ensure_database(spark, database)
+    location = table_location(spark, name, database)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(name, database))
-    return spark.table(qualified(name, database))
+    writer.save(location)
+    full = qualified(name, database)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.catalog.createTable(full, path=location, source="parquet")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {full}")
+    spark.catalog.refreshTable(full)
+    return spark.table(full)
