@@ -23,7 +23,7 @@ from dataclasses import dataclass, replace
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -36,11 +36,13 @@ from feira.operators.classification import (binary_report, confusion_counts, exa
 from feira.operators.sequence import sequence_number
 from feira.operators.stemming import load_rules, stem_tokens_sql
 from feira.plans.review_text import MESSAGE, label_reviews, split_column
-from feira.session import warehouse_dir
+from feira.session import cut_lineage, warehouse_dir
 from feira.sources.catalog import save_table
 from feira.sources.tables import Market, table_path
 
 TEXT = "text"
+# Convergence tolerance of the fits that only rank classifier settings.
+SEARCH_TOL = 1e-4
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,8 @@ class SentimentSettings:
     test_size: float = 0.2
     seed: int = 42
     folds: int = 5
-    search_draws: int = 6
-    parallelism: int = 4
+    search_draws: int = 4
+    parallelism: int = 6
 
 
 @dataclass
@@ -89,17 +91,66 @@ def preparation_stage(stem_rules: DataFrame) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {terms} AS terms FROM __THIS__")
 
 
+def vocabularies(prepared: DataFrame, s: SentimentSettings, fold_col: str | None = None,
+                 folds: int | None = None) -> dict:
+    """Vocabulary and smoothed IDF weights, for all rows or for each fold's complement.
+
+    One aggregation gives, per fold and term, the documents containing it and its total
+    count; a fold's training part is every other fold, so each (fold, term) row is
+    credited to the other folds' targets and summed again. Eligible terms
+    (min_df <= df <= max_df * N) are ranked by count, ties by term, and the first
+    ``max_features`` kept per target: at most targets x max_features rows reach the driver.
+    """
+    group = F.col(fold_col) if fold_col else F.lit(0)
+    docs = prepared.select(group.alias("__g"), "terms")
+    n_docs = {r["__g"]: r["count"] for r in docs.groupBy("__g").count().collect()}
+    marks = (docs.select("__g", F.explode(F.array_distinct("terms")).alias("term"),
+                         F.lit(1).alias("df"), F.lit(0).alias("tf"))
+             .unionByName(docs.select("__g", F.explode("terms").alias("term"), F.lit(0).alias("df"),
+                                      F.lit(1).alias("tf"))))
+    stats = marks.groupBy("__g", "term").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
+    if fold_col:
+        targets = list(range(folds))
+        credited = stats.select(F.explode(F.filter(F.array(*[F.lit(k) for k in targets]),
+                                                   lambda k: k != F.col("__g"))).alias("target"), "term", "df", "tf")
+        stats = credited.groupBy("target", "term").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
+        n_of = {k: sum(v for g, v in n_docs.items() if g != k) for k in targets}
+    else:
+        targets = [-1]
+        stats = stats.select(F.lit(-1).alias("target"), "term", "df", "tf")
+        n_of = {-1: sum(n_docs.values())}
+    pairs = []
+    for k, v in n_of.items():
+        pairs += [F.lit(k), F.lit(v)]
+    n = F.element_at(F.create_map(*pairs), F.col("target"))
+    eligible = stats.where((F.col("df") >= s.min_df) & (F.col("df") <= F.lit(s.max_df) * n)).withColumn("n", n)
+    from feira.operators.relational import top_n_per_group
+
+    top = top_n_per_group(eligible, ["target"], [F.desc("tf"), F.asc("term")], s.max_features)
+    found = {}
+    for r in top.collect():
+        found.setdefault(r["target"], []).append((r["rank"], r["term"], r["df"], r["n"]))
+    result = {}
+    for k in targets:
+        entries = sorted(found.get(k, []))
+        if not entries:
+            raise ValueError("no term meets the document-frequency bounds")
+        result[None if k == -1 else k] = ([t for _, t, _, _ in entries],
+                                          [math.log((1.0 + n) / (1.0 + d)) + 1.0 for _, _, d, n in entries])
+    return result
+
+
+def vectorizer_stages(vocabulary: list[str], idf: list[float]) -> list:
+    """Term counts over a fixed vocabulary, IDF scaling and Euclidean normalisation."""
+    return [CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="tf"),
+            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="tfidf"),
+            Normalizer(p=2.0, inputCol="tfidf", outputCol="features")]
+
+
 def fit_vectorizer(prepared: DataFrame, s: SentimentSettings) -> list:
     """Fit vocabulary and smoothed IDF on ``prepared`` (training rows) and return the stages."""
-    cv = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=s.max_features, minDF=float(s.min_df),
-                         maxDF=float(s.max_df)).fit(prepared)
-    if not cv.vocabulary:
-        raise ValueError("no term meets the document-frequency bounds")
-    idf = IDF(inputCol="tf", outputCol="__idf").fit(cv.transform(prepared))
-    n = idf.numDocs
-    scaling = [math.log((1.0 + n) / (1.0 + d)) + 1.0 for d in idf.docFreq]
-    return [cv, ElementwiseProduct(scalingVec=Vectors.dense(scaling), inputCol="tf", outputCol="tfidf"),
-            Normalizer(p=2.0, inputCol="tfidf", outputCol="features")]
+    vocab, idf = vocabularies(prepared, s)[None]
+    return vectorizer_stages(vocab, idf)
 
 
 # Training rows per partition of the cached feature table: iterative fits run one Spark
@@ -120,12 +171,13 @@ def _balanced_weights(df: DataFrame) -> DataFrame:
 
 
 def search_space(n_rows: int, s: SentimentSettings) -> list[dict]:
-    """A seeded random draw over inverse strength C (20 values from 0.1 to 10), L1 or L2
-    penalty, and balanced or unit class weights; C maps to regParam = 1 / (C n)."""
+    """Classifier settings to compare: every penalty (L1, L2) and class weighting
+    (balanced, none), each with inverse strengths C drawn by a seeded random search
+    from 20 values between 0.1 and 10; C maps to regParam = 1 / (C n)."""
     cs = [0.1 + i * (10.0 - 0.1) / 19 for i in range(20)]
-    grid = [(c, pen, cw) for c in cs for pen in ("l1", "l2") for cw in ("balanced", None)]
     rng = random.Random(s.seed)
-    picks = rng.sample(grid, min(s.search_draws, len(grid)))
+    per_combo = max(1, s.search_draws // 4)
+    picks = [(c, pen, cw) for pen in ("l1", "l2") for cw in ("balanced", None) for c in rng.sample(cs, per_combo)]
     return [{"C": c, "regParam": 1.0 / (c * max(n_rows, 1)), "elasticNetParam": 1.0 if pen == "l1" else 0.0,
              "weightCol": "balanced_weight" if cw else "unit_weight"} for c, pen, cw in picks]
 
@@ -139,13 +191,12 @@ def logistic(params: dict) -> LogisticRegression:
 def fit_pipeline(prep: SQLTransformer, train: DataFrame, s: SentimentSettings, params: dict,
                  classifier=None) -> PipelineModel:
     """Fit vectoriser and classifier on ``train`` (raw text rows) and return the whole model."""
-    prepared = prep.transform(train).cache()
+    prepared = cut_lineage(prep.transform(train))
     stages = fit_vectorizer(prepared, s)
-    feats = PipelineModel(stages).transform(prepared)
-    feats = _balanced_weights(feats)
+    feats = _balanced_weights(PipelineModel(stages).transform(prepared)).cache()
     est = classifier if classifier is not None else logistic(params)
     model = est.fit(feats)
-    prepared.unpersist()
+    feats.unpersist()
     return PipelineModel([prep, *stages, model])
 
 
@@ -158,28 +209,48 @@ def scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- search and evaluation
 
-def search_classifier(prep: SQLTransformer, train: DataFrame, s: SentimentSettings) -> dict:
-    """Five-fold search of the logistic settings on training rows; returns the best draw."""
+def search_classifier(prep: SQLTransformer, train: DataFrame, s: SentimentSettings) -> tuple[dict, DataFrame]:
+    """Five-fold search of the classifier settings on training rows.
+
+    Each fold gets its own vectoriser, fitted on the other folds, so the folds of the
+    winning setting are also its out-of-fold evaluation: every training row is scored
+    exactly once by a pipeline that never saw it. Returns the best setting (highest
+    mean fold AUC, earlier draw on a tie) and those out-of-fold scores.
+    """
     folded = with_folds(train, s)
-    prepared = prep.transform(folded).cache()
-    stages = fit_vectorizer(prepared, s)
-    feats = _balanced_weights(PipelineModel(stages).transform(prepared)).cache()
-    n = feats.count()
+    prepared = cut_lineage(prep.transform(folded))
+    n = prepared.count()
     space = search_space(n, s)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", standardization=False, maxIter=100)
-    builder = ParamGridBuilder()
-    grid = []
-    for p in space:
-        grid.append({lr.regParam: p["regParam"], lr.elasticNetParam: p["elasticNetParam"],
-                     lr.weightCol: p["weightCol"]})
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid or builder.build(),
-                        evaluator=BinaryClassificationEvaluator(labelCol="label"), numFolds=s.folds,
-                        foldCol="fold", parallelism=s.parallelism, seed=s.seed)
-    result = cv.fit(feats)
-    best = space[max(range(len(space)), key=lambda i: (result.avgMetrics[i], -i))]
-    feats.unpersist()
-    prepared.unpersist()
-    return best
+    fit_parts, held_parts = {}, {}
+    vocab = vocabularies(prepared, s, "fold", s.folds)
+    for k in range(s.folds):
+        vec = PipelineModel(vectorizer_stages(*vocab[k]))
+        fit_parts[k] = _balanced_weights(vec.transform(prepared.where(F.col("fold") != k))).cache()
+        held_parts[k] = vec.transform(prepared.where(F.col("fold") == k)).cache()
+
+    def one(job):
+        d, k = job
+        est = logistic(space[d]).setTol(SEARCH_TOL)
+        model = est.fit(fit_parts[k])
+        out = model.transform(held_parts[k]).select(
+            "fold", "label", F.col("prediction").cast("int").alias("prediction"),
+            vector_to_array("probability")[1].alias("score"))
+        return d, k, exact_auc(out).select("auc").first()[0] or 0.0, model
+
+    jobs = [(d, k) for d in range(len(space)) for k in range(s.folds)]
+    with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
+        results = list(pool.map(one, jobs))
+    mean_auc = {d: sum(r[2] for r in results if r[0] == d) / s.folds for d in range(len(space))}
+    best = max(range(len(space)), key=lambda d: (mean_auc[d], -d))
+    oof = None
+    for d, k, _, model in results:
+        if d != best:
+            continue
+        part = model.transform(held_parts[k]).select(
+            "fold", "label", F.col("prediction").cast("int").alias("prediction"),
+            vector_to_array("probability")[1].alias("score"))
+        oof = part if oof is None else oof.unionByName(part)
+    return space[best], oof
 
 
 def out_of_fold(prep: SQLTransformer, folded: DataFrame, s: SentimentSettings, params: dict,
@@ -272,9 +343,9 @@ def train_sentiment(spark: SparkSession, data_dir: str, s: SentimentSettings = S
     prep = preparation_stage(m.stem_rules)
     run_time = dt.datetime.now().replace(microsecond=0)
 
-    best = search_classifier(prep, train, s)
     t0 = time.perf_counter()
-    cv_rows = fold_metrics(out_of_fold(prep, with_folds(train, s), s, best)).where("fold = 0").first()
+    best, oof = search_classifier(prep, train, s)
+    cv_rows = fold_metrics(oof).where("fold = 0").first()
     cv_time = time.perf_counter() - t0
     model = fit_pipeline(prep, train, s, best)
     t0 = time.perf_counter()

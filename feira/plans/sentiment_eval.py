@@ -58,10 +58,21 @@ def learning_curve_job(spark: SparkSession, data_dir: str, fractions=None) -> Da
     def one(job):
         f, k = job
         fit_rows = folded.where((F.col("fold") != k) & (F.col("__u") < f))
-        model = fit_pipeline(prep, fit_rows, s, params)
-        tr = threshold_metrics(confusion_counts(scored(model, fit_rows)), rounded=False).first()
-        va = threshold_metrics(confusion_counts(scored(model, folded.where(F.col("fold") == k))), rounded=False).first()
-        return (float(f), k, tr["n_rows"], tr["accuracy"], va["accuracy"])
+        held = folded.where(F.col("fold") == k)
+        try:
+            model = fit_pipeline(prep, fit_rows, s, params)
+            tr = threshold_metrics(confusion_counts(scored(model, fit_rows)), rounded=False).first()
+            va = threshold_metrics(confusion_counts(scored(model, held)), rounded=False).first()
+            return (float(f), k, tr["n_rows"], tr["accuracy"], va["accuracy"])
+        except ValueError:
+            # No term reaches the document-frequency floor in so small a subset: the
+            # model has no features and predicts the subset's majority class.
+            counts = {r["label"]: r["count"] for r in fit_rows.groupBy("label").count().collect()}
+            n = sum(counts.values())
+            major = max(sorted(counts), key=lambda y: counts[y]) if counts else 1
+            hv = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
+            return (float(f), k, n, counts.get(major, 0) / n if n else None,
+                    hv.get(major, 0) / sum(hv.values()) if hv else None)
 
     jobs = [(f, k) for f in fractions for k in range(s.folds)]
     with ThreadPoolExecutor(max_workers=s.parallelism) as pool:

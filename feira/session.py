@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -57,3 +58,13 @@ def warehouse_dir(spark: SparkSession) -> str:
     """The catalog's warehouse folder, where jobs write their tables."""
     value = spark.conf.get("spark.sql.warehouse.dir")
     return value[len("file:"):] if value.startswith("file:") else value
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Later plans start from the stored rows instead of re-analysing and recomputing the
+    whole lineage, and a lost executor re-reads them instead of recomputing.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
