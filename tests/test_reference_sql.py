@@ -8,17 +8,19 @@ from feira.plans import sql as reference_sql
 
 from conftest import assert_same_rows
 
-# Job name -> module holding ``<name>_job``.
-JOB_MODULES = {
-    "monthly_revenue": "feira.plans.commerce",
-}
+PLAN_MODULES = ["commerce", "customers", "delivery", "etl", "exports", "geo", "model_reports", "pages",
+                "payments", "profiling", "review_text"]
 
 
 def _job(name):
-    return getattr(importlib.import_module(JOB_MODULES[name]), f"{name}_job")
+    for mod in PLAN_MODULES:
+        m = importlib.import_module(f"feira.plans.{mod}")
+        if hasattr(m, f"{name}_job"):
+            return getattr(m, f"{name}_job")
+    raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sorted(JOB_MODULES))
+@pytest.mark.parametrize("name", reference_sql.available())
 @pytest.mark.parametrize("which", ["small", "medium", "odd"])
 def test_job_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
