@@ -32,11 +32,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> N
     df.write.mode(mode).options(**{**CSV_OPTIONS, **options}).csv(path)
 
 
+# On read, an unquoted empty field is null and a quoted empty field ("") is empty text.
+# The parser reports the unquoted empty field as this marker, which only matches it.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, columns=None, **options) -> DataFrame:
     """Read a header CSV folder or file with a declared schema (no inference)."""
-    opts = {**CSV_OPTIONS, **options}
-    if "emptyValue" in opts and opts["emptyValue"] == '""':
-        opts["emptyValue"] = ""
+    opts = {**CSV_OPTIONS, "nullValue": _UNQUOTED_EMPTY, "emptyValue": "", **options}
     df = spark.read.schema(schema).options(**opts).csv(path)
     return df.select(*columns) if columns else df
 
