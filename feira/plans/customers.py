@@ -63,14 +63,15 @@ def dashboard_headline(m: Market, month: str = "Nov-17") -> DataFrame:
         F.bround(F.max(F.when(F.col("order_count") == 1, F.col("pct"))), 2).alias("pct_one"),
         F.bround(F.max(F.when(F.col("order_count") == 2, F.col("pct"))), 2).alias("pct_two"),
     )
+    # One scalar subquery per source, each returning a struct of its figures.
+    r = rec.select(F.struct("purchase_date", "revenue")).scalar()
+    b = buyers.select(F.struct("customers_one", "customers_two", "pct_one", "pct_two")).scalar()
     return ytd.select(
         "revenue_ytd", "orders_ytd", "order_size_ytd", "growth_pct",
-        rec.select("purchase_date").scalar().alias("record_date"),
-        rec.select("revenue").scalar().alias("record_revenue"),
-        buyers.select("customers_one").scalar().cast("bigint").alias("customers_one"),
-        buyers.select("customers_two").scalar().cast("bigint").alias("customers_two"),
-        buyers.select("pct_one").scalar().alias("pct_one"),
-        buyers.select("pct_two").scalar().alias("pct_two"),
+        r["purchase_date"].alias("record_date"), r["revenue"].alias("record_revenue"),
+        b["customers_one"].cast("bigint").alias("customers_one"),
+        b["customers_two"].cast("bigint").alias("customers_two"),
+        b["pct_one"].alias("pct_one"), b["pct_two"].alias("pct_two"),
     )
 
 

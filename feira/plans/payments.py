@@ -58,11 +58,12 @@ def payment_stats(payments: DataFrame) -> DataFrame:
     per_order = order_payments(payments).agg(
         F.avg(F.col("total_value").cast("double")).alias("mean_order_total"),
         F.avg("max_sequential").alias("mean_max_sequential"))
+    d = desc.select(F.struct("mean", "std_pop")).scalar()
+    o = per_order.select(F.struct("mean_order_total", "mean_max_sequential")).scalar()
     return box.select(
-        "n_rows", desc.select("mean").scalar().alias("mean"), "median",
-        desc.select("std_pop").scalar().alias("std_pop"), "q1", "q3", "whisker_low", "whisker_high",
-        "n_outliers", per_order.select("mean_order_total").scalar().alias("mean_order_total"),
-        per_order.select("mean_max_sequential").scalar().alias("mean_max_sequential"))
+        "n_rows", d["mean"].alias("mean"), "median", d["std_pop"].alias("std_pop"), "q1", "q3",
+        "whisker_low", "whisker_high", "n_outliers", o["mean_order_total"].alias("mean_order_total"),
+        o["mean_max_sequential"].alias("mean_max_sequential"))
 
 
 def multi_payment_detail(payments: DataFrame) -> DataFrame:
