@@ -24,3 +24,18 @@ def pct(num, den, scale: int | None = None) -> Column:
 def growth_pct(new, old, scale: int = 2) -> Column:
     """(new / old - 1) * 100, rounded half-to-even; null when old is zero."""
     return F.bround((ratio(new, old) - F.lit(1.0)) * F.lit(100.0), scale)
+
+
+def format_value(c, style: str, decimals: int = 2) -> Column:
+    """Display text for a figure: ``percent`` (``12.35%``), ``thousands`` (``1,234,568``),
+    ``decimal`` (``1,234.57``) or ``date`` (``2017-11-24``)."""
+    col = _col(c)
+    if style == "percent":
+        return F.concat(F.format_number(col, decimals), F.lit("%"))
+    if style == "thousands":
+        return F.format_number(col, 0)
+    if style == "decimal":
+        return F.format_number(col, decimals)
+    if style == "date":
+        return F.date_format(col, "yyyy-MM-dd")
+    raise ValueError(f"unknown style {style!r}")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest lookup table (rows) that may be shipped whole to every task.
 MAX_LOOKUP_ROWS = 100_000
@@ -70,3 +71,44 @@ def map_values(c, mapping: dict, default=None) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     out = F.try_element_at(F.create_map(*pairs), col)
     return F.coalesce(out, F.lit(default)) if default is not None else out
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Lower-case and trim every column name and replace inner spaces with ``_``; two
+    names that become equal are an error rather than a silent overwrite."""
+    names = [c.strip().lower().replace(" ", "_") for c in df.columns]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"column names collide after normalising: {clashes}")
+    return df.toDF(*names)
+
+
+def split_by_type(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The text columns and all other columns of a table, as two projections."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.VarcharType, T.CharType))]
+    other = [c for c in df.columns if c not in text]
+    return df.select(*[F.col(f"`{c}`") for c in text]), df.select(*[F.col(f"`{c}`") for c in other])
+
+
+def pivot_table(df: DataFrame, index: Sequence[str], column: str, value: str, agg: str = "mean",
+                values: Sequence | None = None, fill=None) -> DataFrame:
+    """Long to wide: one row per ``index`` value, one column per ``column`` value holding the
+    ``agg`` (mean, sum, count, count_distinct, min or max) of ``value``. Rows with a null
+    pivot value are left out. Passing ``values`` fixes the output columns and saves the
+    extra pass that finds them."""
+    funcs = {"mean": F.avg, "sum": F.sum, "count": F.count, "count_distinct": F.countDistinct,
+             "min": F.min, "max": F.max}
+    grouped = df.where(F.col(column).isNotNull()).groupBy(*index)
+    grouped = grouped.pivot(column, list(values)) if values is not None else grouped.pivot(column)
+    out = grouped.agg(funcs[agg](value))
+    return out.na.fill(fill) if fill is not None else out
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` values (ties broken by the
+    remaining columns). An aggregation, so each task keeps one candidate per key and a
+    hot key never sends its rows to a single sort."""
+    rest = [c for c in df.columns if c not in keys]
+    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__{c}") for c in rest]))
+    picked = df.groupBy(*keys).agg(best.alias("__best"))
+    return picked.select(*keys, *[F.col(f"__best.__{c}").alias(c) for c in rest])
