@@ -262,6 +262,33 @@ def category_ranking(m: Market, k: int = 20) -> DataFrame:
                          "revenue", "n_orders", _order_size())
 
 
+# Upper bounds (exclusive) of the item price bands; the last band has no upper bound.
+PRICE_BAND_BOUNDS = (50, 100, 200, 500)
+
+
+def category_price_bands(m: Market, bounds: Sequence[int] = PRICE_BAND_BOUNDS) -> DataFrame:
+    """Delivered items and revenue per category and price band, with each band's percent
+    of the category's revenue, to compare the product mix of categories.
+
+    Bands are numbered from 1 and labelled ``lo-hi`` (``hi`` excluded), the last ``lo+``.
+    """
+    price = F.col("price")
+    band, label = None, None
+    lows = [0, *bounds]
+    for i, hi in enumerate(bounds):
+        cond = price < F.lit(hi)
+        band = F.when(cond, i + 1) if band is None else band.when(cond, i + 1)
+        text = f"{lows[i]}-{hi}"
+        label = F.when(cond, text) if label is None else label.when(cond, text)
+    band = band.otherwise(len(bounds) + 1)
+    label = label.otherwise(f"{bounds[-1]}+")
+    items = _categorised_items(m).where(price.isNotNull())
+    per = items.groupBy("product_category_name", band.alias("band"), label.alias("price_band")).agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("price").cast("decimal(22,2)").alias("revenue"))
+    return per.select("product_category_name", F.col("band").cast("int"), "price_band", "n_items", "revenue",
+                      share_of_total("revenue", ["product_category_name"], 2).alias("revenue_pct"))
+
+
 def city_revenue_by_year(m: Market, cities: Sequence[str] = ("porto claro", "santa ilara", "vale dourado"),
                          from_year: int = 2017) -> DataFrame:
     """Delivered orders and revenue per year for named buyer cities.
@@ -391,6 +418,10 @@ def category_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_ranking(Market(spark, data_dir))
 
 
+def category_price_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_price_bands(Market(spark, data_dir))
+
+
 def city_revenue_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_revenue_by_year(Market(spark, data_dir))
 

@@ -75,6 +75,30 @@ def dashboard_headline(m: Market, month: str = "Nov-17") -> DataFrame:
     )
 
 
+def review_answer_delay(m: Market) -> DataFrame:
+    """Hours from review creation to the shop's answer, per review score and creation month.
+
+    A review answering several orders counts once. The median is taken over whole hours
+    (exact, interpolated), which keeps one counter per distinct hour rather than per
+    timestamp, so a month holding most reviews does not grow the aggregation buffer.
+    """
+    reviews = m.order_reviews.select("review_id", "review_score", "review_creation_date",
+                                     "review_answer_timestamp").distinct()
+    reviews = reviews.where(F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
+                            & F.col("review_score").isNotNull())
+    micros = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    hours = reviews.select(F.col("review_score").cast("int").alias("review_score"),
+                           F.date_format("review_creation_date", "yyyy-MM").alias("creation_month"),
+                           (micros / F.lit(3_600_000_000.0)).alias("hours"))
+    return hours.groupBy("review_score", "creation_month").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("hours").alias("mean_answer_hours"),
+        F.percentile(F.floor("hours"), F.lit(0.5)).alias("median_answer_hours"))
+
+
+def review_answer_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_answer_delay(Market(spark, data_dir))
+
+
 def purchase_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_sequence(Market(spark, data_dir))
 

@@ -17,7 +17,7 @@ from feira.functions.calendar import days_between, working_days
 from feira.functions.numeric import pct
 from feira.operators.relational import drop_all_duplicates, share_of_total, top_n_per_group
 from feira.operators.stats import box_stats, histogram
-from feira.plans.commerce import delivered_facts, delivered_orders
+from feira.plans.commerce import delivered_facts, delivered_items, delivered_orders
 from feira.sources.tables import Market
 
 LATE_TO_CARRIER = "late deliver to carrier"
@@ -162,6 +162,34 @@ def delivery_working_days(shop_orders: DataFrame) -> DataFrame:
     )
 
 
+def seller_state_delivery_matrix(m: Market) -> DataFrame:
+    """Orders, late orders and mean delivery days per (seller state, buyer state) route.
+
+    Delivered orders with a customer delivery date count once per route their items
+    travel; an order is late when delivered on a later day than estimated. Orders are
+    first reduced to one row per (order, route), so the route totals are plain counts
+    and sums that combine map-side, and a route holding most orders stays cheap.
+    """
+    items = delivered_items(m.shop_orders, m.order_items, [
+        "customer_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"])
+    items = items.where(F.col("order_delivered_customer_date").isNotNull())
+    sellers = m.sellers.select("seller_id", "seller_state")
+    buyers = m.buyers.select("customer_id", "customer_state")
+    routed = items.join(sellers, "seller_id", "inner").join(buyers, "customer_id", "inner")
+    per_order = routed.groupBy("order_id", "seller_state", "customer_state").agg(
+        F.max((days_between("order_delivered_customer_date", "order_estimated_delivery_date") < 0).cast("int"))
+        .alias("late"),
+        F.max(days_between("order_purchase_timestamp", "order_delivered_customer_date")).alias("days"))
+    per_route = per_order.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("late").alias("n_late"), F.avg("days").alias("mean_delivered_days"))
+    return per_route.select("seller_state", "customer_state", "n_orders", F.col("n_late").cast("bigint"),
+                            pct("n_late", "n_orders", 2).alias("late_pct"), "mean_delivered_days")
+
+
+def seller_state_delivery_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seller_state_delivery_matrix(Market(spark, data_dir))
+
+
 def delivery_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_facts(Market(spark, data_dir))
 
