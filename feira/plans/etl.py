@@ -72,6 +72,12 @@ def _row_checks(table: str, df: DataFrame) -> list[tuple[str, str, F.Column]]:
     return checks
 
 
+def _key_counts(child: DataFrame, column: str) -> DataFrame:
+    """Rows per distinct foreign-key value, combined map-side, so the anti join against the
+    parent keys moves one row per value and a value held by many rows is not a hot spot."""
+    return child.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+
+
 def validate_constraints(m: Market) -> DataFrame:
     """Rows of the raw tables breaking each rule; one row per (table, rule, column) with
     at least one violation. Per-row rules take one aggregation per table; key rules one
@@ -93,8 +99,8 @@ def validate_constraints(m: Market) -> DataFrame:
             "violations"))
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         keys = m.table(parent).select(F.col(pcol).alias(ccol)).distinct()
-        orphans = m.table(child).select(ccol).join(keys, ccol, "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+        orphans = _key_counts(m.table(child), ccol).join(keys, ccol, "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("violations")).select(
             F.lit(child).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(ccol).alias("column_name"),
             "violations"))
     out = parts[0]
@@ -145,7 +151,8 @@ def etl_load_marketplace(m: Market, database: str = "feira") -> DataFrame:
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         c = spark.table(f"{database}.{TARGETS[child]}")
         p = spark.table(f"{database}.{TARGETS[parent]}").select(F.col(pcol).alias(ccol)).distinct()
-        orphans.append(c.select(ccol).join(p, ccol, "left_anti").agg(F.count(F.lit(1)).alias("orphans")).select(
+        orphans.append(_key_counts(c, ccol).join(p, ccol, "left_anti").agg(
+            F.coalesce(F.sum("__n"), F.lit(0)).alias("orphans")).select(
             F.lit(TARGETS[child]).alias("table_name"), F.lit(ccol).alias("column_name"),
             F.lit(TARGETS[parent]).alias("parent_table"), "orphans"))
     report = orphans[0]
@@ -160,18 +167,18 @@ def consolidate_items(order_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Order lines with a quantity (repeated units of one order collapsed), scaled freight
     and order totals, plus a dense integer key per order.
 
-    Everything is keyed by ``order_id``: one shuffle serves the de-duplication, the line
-    aggregation and the order-total window.
+    Every step is an aggregation that combines map-side: units per line, then line
+    totals per order joined back on the order id, so even an order holding a large share
+    of all rows is split across tasks rather than gathered into one.
     """
-    items = order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    items = order_items.dropDuplicates(["order_id", "order_item_id"])
     line_keys = ["order_id", "product_id", "seller_id", "price", "freight_value", "shipping_limit_date"]
     lines = items.groupBy(*line_keys).agg(F.countDistinct("order_item_id").alias("quantity"))
     lines = lines.withColumn("line_price", (F.col("price") * F.col("quantity")).cast("decimal(22,2)")) \
         .withColumn("line_freight", (F.col("freight_value") * F.col("quantity")).cast("decimal(22,2)"))
-    from pyspark.sql import Window
-
-    lines = lines.withColumn("order_total", F.sum(F.col("line_price") + F.col("line_freight"))
-                             .over(Window.partitionBy("order_id")).cast("decimal(22,2)"))
+    totals = lines.groupBy("order_id").agg(
+        F.sum(F.col("line_price") + F.col("line_freight")).cast("decimal(22,2)").alias("order_total"))
+    lines = lines.join(totals, "order_id", "left")
     ids = items.select("order_id").distinct().withColumn("__one", F.lit(1))
     key_map = running_sums(ids, ["order_id"], ["__one"], prefix="key").select(
         "order_id", F.col("key__one").cast("bigint").alias("order_key"))
