@@ -4,6 +4,7 @@ k-means clusters of coordinates, plus approximate per-state and per-month figure
 from __future__ import annotations
 
 import unicodedata
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pandas as pd
@@ -128,14 +129,17 @@ def kmeans_elbow(geolocation: DataFrame, k_min: int = 1, k_max: int = 10, seed:
     """
     spark = geolocation.sparkSession
     pts = cluster_points(geolocation).cache()
-    rows = []
-    for k in range(k_min, k_max + 1):
+
+    def wcss(k: int) -> tuple[int, float]:
         if k == 1:
             tss = pts.agg((F.var_pop("lat") * F.count("lat") + F.var_pop("lng") * F.count("lng")).alias("w")).first()[0]
-            rows.append((1, float(tss or 0.0)))
-        else:
-            model = _kmeans(k, seed).fit(pts)
-            rows.append((k, float(model.summary.trainingCost)))
+            return 1, float(tss or 0.0)
+        return k, float(_kmeans(k, seed).fit(pts).summary.trainingCost)
+
+    # The fits are independent Spark jobs; running a few at once keeps the executors busy
+    # while each fit's small per-iteration jobs wait on the driver.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(wcss, range(k_min, k_max + 1)))
     pts.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 

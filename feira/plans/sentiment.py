@@ -188,16 +188,22 @@ def logistic(params: dict) -> LogisticRegression:
                               standardization=False, maxIter=100)
 
 
-def fit_pipeline(prep: SQLTransformer, train: DataFrame, s: SentimentSettings, params: dict,
-                 classifier=None) -> PipelineModel:
-    """Fit vectoriser and classifier on ``train`` (raw text rows) and return the whole model."""
-    prepared = cut_lineage(prep.transform(train))
+def fit_prepared(prepared: DataFrame, s: SentimentSettings, params: dict, classifier=None) -> list:
+    """Fit vectoriser and classifier on rows that already carry ``terms``; return the
+    fitted stages that follow the text preparation."""
     stages = fit_vectorizer(prepared, s)
     feats = _balanced_weights(PipelineModel(stages).transform(prepared)).cache()
     est = classifier if classifier is not None else logistic(params)
     model = est.fit(feats)
     feats.unpersist()
-    return PipelineModel([prep, *stages, model])
+    return [*stages, model]
+
+
+def fit_pipeline(prep: SQLTransformer, train: DataFrame, s: SentimentSettings, params: dict,
+                 classifier=None) -> PipelineModel:
+    """Fit vectoriser and classifier on ``train`` (raw text rows) and return the whole model."""
+    prepared = cut_lineage(prep.transform(train))
+    return PipelineModel([prep, *fit_prepared(prepared, s, params, classifier)])
 
 
 def scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -255,12 +261,17 @@ def search_classifier(prep: SQLTransformer, train: DataFrame, s: SentimentSettin
 
 def out_of_fold(prep: SQLTransformer, folded: DataFrame, s: SentimentSettings, params: dict,
                 classifier_factory=None) -> DataFrame:
-    """Every training row scored once, by the pipeline fitted on the other folds."""
+    """Every training row scored once, by the pipeline fitted on the other folds.
+
+    The text is prepared once for all folds and stored; each fold then fits and scores
+    from the stored terms.
+    """
+    prepared = cut_lineage(prep.transform(folded))
+
     def one(k: int) -> DataFrame:
-        fit_rows = folded.where(F.col("fold") != k)
         clf = classifier_factory() if classifier_factory else None
-        model = fit_pipeline(prep, fit_rows, s, params, clf)
-        return scored(model, folded.where(F.col("fold") == k)).select("fold", "label", "prediction", "score")
+        model = PipelineModel(fit_prepared(prepared.where(F.col("fold") != k), s, params, clf))
+        return scored(model, prepared.where(F.col("fold") == k)).select("fold", "label", "prediction", "score")
 
     with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
         parts = list(pool.map(one, range(s.folds)))

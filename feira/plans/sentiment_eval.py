@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators.classification import binary_report, confusion_counts, threshold_metrics
-from feira.plans.sentiment import (TEXT, SentimentSettings, chosen_params, _balanced_weights, fit_pipeline, fit_vectorizer,
-                                   fold_metrics, labelled_corpus, log_metrics, metric_rows, models_dir, out_of_fold,
+from feira.plans.sentiment import (TEXT, SentimentSettings, chosen_params, _balanced_weights, fit_pipeline, fit_prepared,
+                                   fit_vectorizer, fold_metrics, labelled_corpus, log_metrics, metric_rows, models_dir, out_of_fold,
                                    preparation_stage, scored, search_classifier, sentiment_model, train_sentiment,
                                    with_folds)
+from feira.session import cut_lineage
 from feira.sources.tables import Market
 
 
@@ -51,16 +52,17 @@ def learning_curve_job(spark: SparkSession, data_dir: str, fractions=None) -> Da
     train, _ = _train_test(m, s)
     folded = with_folds(train, s).withColumn(
         "__u", F.pmod(F.xxhash64(F.lit(s.seed + 2), F.col(TEXT), F.col("label")), F.lit(1_000_000)) / 1_000_000.0)
-    folded = folded.cache()
     prep = preparation_stage(m.stem_rules)
+    # The text is prepared once and stored; every subset fits and scores from its terms.
+    prepared = cut_lineage(prep.transform(folded))
     params = _best_params(spark, data_dir, s)
 
     def one(job):
         f, k = job
-        fit_rows = folded.where((F.col("fold") != k) & (F.col("__u") < f))
-        held = folded.where(F.col("fold") == k)
+        fit_rows = prepared.where((F.col("fold") != k) & (F.col("__u") < f))
+        held = prepared.where(F.col("fold") == k)
         try:
-            model = fit_pipeline(prep, fit_rows, s, params)
+            model = PipelineModel(fit_prepared(fit_rows, s, params))
             tr = threshold_metrics(confusion_counts(scored(model, fit_rows)), rounded=False).first()
             va = threshold_metrics(confusion_counts(scored(model, held)), rounded=False).first()
             return (float(f), k, tr["n_rows"], tr["accuracy"], va["accuracy"])
