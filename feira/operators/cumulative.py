@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.session import cut_lineage
+
 DEFAULT_SLICE_ROWS = 2_000_000
 
 
@@ -31,7 +33,7 @@ def running_sums(df: DataFrame, order: Sequence, values: Sequence[str], prefix:
         return df.select("*", *[F.sum(v).over(upto).alias(prefix + v) for v in values])
     sliced = df.repartitionByRange(slices, *order_cols).withColumn("__slice", F.spark_partition_id())
     # Fix the slice assignment once in the checkpoint folder so totals and local sums agree.
-    sliced = sliced.checkpoint(eager=True)
+    sliced = cut_lineage(sliced)
     local_w = Window.partitionBy("__slice").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding,
                                                                                Window.currentRow)
     local = sliced.select("*", *[F.sum(v).over(local_w).alias("__l_" + v) for v in values])

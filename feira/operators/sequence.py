@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.session import cut_lineage
+
 # Groups above this many rows are split; each slice of a split group holds about this many.
 DEFAULT_HOT_ROWS = 2_000_000
 
@@ -51,7 +53,7 @@ def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence, out: str
               .withColumn("__slice", F.spark_partition_id()))
     # Fix the slice assignment once, in the cluster's checkpoint folder, so the counts
     # and the numbering below see the same slices even if a task is re-run.
-    sliced = sliced.checkpoint(eager=True)
+    sliced = cut_lineage(sliced)
     local = sliced.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__slice", *by).orderBy(*order_cols)))
     counts = sliced.groupBy("__slice", *by).agg(F.count(F.lit(1)).alias("__c"))
