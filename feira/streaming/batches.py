@@ -7,7 +7,7 @@ batch (upsert semantics).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
@@ -35,9 +35,14 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
 
 
-def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """For each key, the row of the latest batch that wrote it."""
-    df = spark.read.parquet(table_dir)
+def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key of stored batch rows, the row of the latest batch that wrote it
+    (without the batch column). One aggregation; each task keeps one candidate per key."""
     cols = [c for c in df.columns if c != BATCH]
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col(BATCH)).alias("__r"))
     return best.select(*keys, "__r.*").select(*cols)
+
+
+def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """For each key, the row of the latest batch that wrote it."""
+    return latest_rows(spark.read.parquet(table_dir), keys)

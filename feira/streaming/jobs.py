@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feira.plans.commerce import enrich_orders
 from feira.plans.review_text import clean_reviews
 from feira.sources.tables import SCHEMAS
-from feira.streaming.batches import BATCH, earlier_batches, latest_per_key, write_batch
+from feira.streaming.batches import earlier_batches, latest_per_key, latest_rows, write_batch
 
 
 def _source(spark: SparkSession, table: str, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -31,15 +31,18 @@ def enrich_orders_stream(spark: SparkSession, source_dir: str, table_dir: str, c
     """Enrich order rows as files land and upsert them by ``order_id``.
 
     Per micro-batch: enrich and de-duplicate the batch, drop rows identical to the
-    current version of their order, and write the rest as the batch's own folder.
+    current (latest stored) version of their order, and write the rest as the batch's
+    own folder. Only stored rows of orders present in the batch are compared, so the
+    comparison shuffles the batch's keys rather than the whole history.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = enrich_orders(batch)
-        current = earlier_batches(batch.sparkSession, table_dir, batch_id)
-        if current is not None:
-            cols = rows.columns
-            same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(current[c]) for c in cols])
-            rows = rows.join(current.drop(BATCH), same, "left_anti")
+        earlier = earlier_batches(batch.sparkSession, table_dir, batch_id)
+        if earlier is not None:
+            touched = earlier.join(rows.select("order_id"), "order_id", "left_semi")
+            current = latest_rows(touched, ["order_id"])
+            same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(current[c]) for c in rows.columns])
+            rows = rows.join(current, same, "left_anti")
         write_batch(rows, table_dir, batch_id)
 
     writer = (_source(spark, "shop_orders", source_dir, max_files_per_trigger).writeStream
