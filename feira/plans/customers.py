@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feira.functions.numeric import ratio
+from feira.functions.numeric import pct, ratio
 from feira.operators.relational import share_of_total, top_n_per_group
 from feira.operators.sequence import sequence_number
 from feira.plans.commerce import delivered_facts, delivered_items, record_day, ytd_growth
@@ -75,6 +75,25 @@ def dashboard_headline(m: Market, month: str = "Nov-17") -> DataFrame:
     )
 
 
+def seller_repeat_buyers(m: Market) -> DataFrame:
+    """Per seller: distinct buyers (people) of delivered orders, those who bought from the
+    seller in two or more orders, and their percent, to rank seller loyalty.
+
+    Orders are reduced to (seller, person, order) triples and counted per (seller, person)
+    before the per-seller totals, so a seller holding a large share of all items is
+    combined map-side at every step.
+    """
+    items = delivered_items(m.shop_orders, m.order_items, ["customer_id"])
+    people = m.buyers.select("customer_id", "customer_unique_id")
+    triples = items.join(people, "customer_id", "inner").select("seller_id", "customer_unique_id", "order_id") \
+        .distinct()
+    per_person = triples.groupBy("seller_id", "customer_unique_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    per_seller = per_person.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_buyers"), F.count_if(F.col("n_orders") >= 2).alias("n_repeat_buyers"))
+    return per_seller.select("seller_id", "n_buyers", "n_repeat_buyers",
+                             pct("n_repeat_buyers", "n_buyers", 2).alias("repeat_pct"))
+
+
 def review_answer_delay(m: Market) -> DataFrame:
     """Hours from review creation to the shop's answer, per review score and creation month.
 
@@ -95,6 +114,10 @@ def review_answer_delay(m: Market) -> DataFrame:
         F.percentile(F.floor("hours"), F.lit(0.5)).alias("median_answer_hours"))
 
 
+def seller_repeat_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seller_repeat_buyers(Market(spark, data_dir))
+
+
 def review_answer_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_answer_delay(Market(spark, data_dir))
 

@@ -186,6 +186,43 @@ def seller_state_delivery_matrix(m: Market) -> DataFrame:
                             pct("n_late", "n_orders", 2).alias("late_pct"), "mean_delivered_days")
 
 
+
+# Upper bounds (exclusive, grams) of the product weight bands; the last band has no upper bound.
+WEIGHT_BAND_BOUNDS = (500, 2000, 10000)
+
+
+def freight_share_by_route(m: Market, bounds=WEIGHT_BAND_BOUNDS) -> DataFrame:
+    """Freight as a percent of item price per (seller state, buyer state) route and product
+    weight band, over delivered items whose product weight is known, to see where shipping
+    cost weighs most on an order.
+
+    Bands are numbered from 1 and labelled ``lo-hi g`` (``hi`` excluded), the last ``lo+ g``.
+    """
+    weight = F.col("product_weight_g")
+    band, label = None, None
+    lows = [0, *bounds]
+    for i, hi in enumerate(bounds):
+        cond = weight < F.lit(hi)
+        band = F.when(cond, i + 1) if band is None else band.when(cond, i + 1)
+        label = F.when(cond, f"{lows[i]}-{hi} g") if label is None else label.when(cond, f"{lows[i]}-{hi} g")
+    band = band.otherwise(len(bounds) + 1)
+    label = label.otherwise(f"{bounds[-1]}+ g")
+    items = delivered_items(m.shop_orders, m.order_items, ["customer_id"])
+    products = m.products.select("product_id", "product_weight_g").where(weight.isNotNull())
+    routed = (items.join(products, "product_id", "inner")
+              .join(m.sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+              .join(m.buyers.select("customer_id", "customer_state"), "customer_id", "inner"))
+    per = routed.groupBy("seller_state", "customer_state", band.alias("band"), label.alias("weight_band")).agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("price").cast("decimal(22,2)").alias("revenue"),
+        F.sum("freight_value").cast("decimal(22,2)").alias("freight"))
+    return per.select("seller_state", "customer_state", F.col("band").cast("int"), "weight_band", "n_items",
+                      "revenue", "freight", pct("freight", "revenue", 2).alias("freight_pct"))
+
+
+def freight_share_by_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freight_share_by_route(Market(spark, data_dir))
+
+
 def seller_state_delivery_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_state_delivery_matrix(Market(spark, data_dir))
 
