@@ -94,6 +94,27 @@ def seller_repeat_buyers(m: Market) -> DataFrame:
                              pct("n_repeat_buyers", "n_buyers", 2).alias("repeat_pct"))
 
 
+def category_score_trend(m: Market) -> DataFrame:
+    """Reviews and mean review score per product category and review creation month, to
+    spot categories whose satisfaction is slipping.
+
+    A review counts once for each category among its order's items (products without a
+    category are left out). Orders are reduced to distinct (order, category) pairs before
+    the reviews join, so an order with many items of one category adds one row.
+    """
+    items = m.order_items.select("order_id", "product_id").distinct()
+    categories = items.join(m.products.select("product_id", "product_category_name")
+                            .where(F.col("product_category_name").isNotNull()), "product_id", "inner") \
+        .select("order_id", "product_category_name").distinct()
+    reviews = m.order_reviews.where(F.col("review_score").isNotNull() & F.col("review_creation_date").isNotNull()) \
+        .select("review_id", "order_id", "review_score", "review_creation_date").distinct()
+    joined = reviews.join(categories, "order_id", "inner")
+    per = joined.groupBy("product_category_name",
+                         F.date_format("review_creation_date", "yyyy-MM").alias("review_month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg(F.col("review_score").cast("double")).alias("mean_score"))
+    return per
+
+
 def review_answer_delay(m: Market) -> DataFrame:
     """Hours from review creation to the shop's answer, per review score and creation month.
 
@@ -118,6 +139,10 @@ def seller_repeat_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_repeat_buyers(Market(spark, data_dir))
 
 
+def category_score_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_score_trend(Market(spark, data_dir))
+
+
 def review_answer_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_answer_delay(Market(spark, data_dir))
 

@@ -103,6 +103,30 @@ def approx_payment_quantiles(payments: DataFrame, accuracy: int = 10_000) -> Dat
                                                 for i, name in enumerate(("p50", "p90", "p99"))])
 
 
+def buyer_state_payment_mix(m: Market) -> DataFrame:
+    """Payment rows, their percent of the state's payments, mean installments and total
+    value per (buyer state, payment type), to plan payment offers by region.
+
+    Payments are joined to the state through their order's buyer; order statuses are
+    ignored. The percent is taken over the already aggregated rows.
+    """
+    orders = m.shop_orders.select("order_id", "customer_id").distinct()
+    states = orders.join(m.buyers.select("customer_id", "customer_state"), "customer_id", "inner") \
+        .select("order_id", "customer_state").distinct()
+    rows = distinct_payments(m.payments).join(states, "order_id", "inner")
+    per = rows.groupBy("customer_state", "payment_type").agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.avg(F.col("payment_installments").cast("double")).alias("mean_installments"),
+        F.sum("payment_value").cast("decimal(22,2)").alias("total_value"))
+    return per.select("customer_state", "payment_type", "n_payments",
+                      share_of_total("n_payments", ["customer_state"], 2).alias("payment_pct"),
+                      "mean_installments", "total_value")
+
+
+def buyer_state_payment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyer_state_payment_mix(Market(spark, data_dir))
+
+
 def order_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-order payment table and store it as a catalog table."""
     out = order_payments(Market(spark, data_dir).payments)
