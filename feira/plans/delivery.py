@@ -223,6 +223,29 @@ def freight_share_by_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight_share_by_route(Market(spark, data_dir))
 
 
+
+def delivery_estimate_accuracy(m: Market) -> DataFrame:
+    """How far the promised delivery date is from the actual one, per buyer state and
+    purchase month: delivered orders, mean and population spread of the margin in days
+    (estimated date minus delivery date, positive when early) and the percent delivered late.
+    """
+    orders = delivered_orders(m.shop_orders).where(F.col("order_delivered_customer_date").isNotNull())
+    margin = days_between("order_delivered_customer_date", "order_estimated_delivery_date")
+    rows = orders.select("order_id", "customer_id", margin.alias("margin"),
+                         F.date_format("order_purchase_timestamp", "yyyy-MM").alias("purchase_month"))
+    located = rows.join(m.buyers.select("customer_id", "customer_state"), "customer_id", "inner") \
+        .select("order_id", "customer_state", "purchase_month", "margin").distinct()
+    per = located.groupBy("customer_state", "purchase_month").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.avg("margin").alias("mean_margin_days"),
+        F.stddev_pop("margin").alias("std_margin_days"), F.count_if(F.col("margin") < 0).alias("n_late"))
+    return per.select("customer_state", "purchase_month", "n_orders", "mean_margin_days", "std_margin_days",
+                      pct("n_late", "n_orders", 2).alias("late_pct"))
+
+
+def delivery_estimate_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_estimate_accuracy(Market(spark, data_dir))
+
+
 def seller_state_delivery_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_state_delivery_matrix(Market(spark, data_dir))
 
