@@ -111,8 +111,9 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 1
 
     The grid has ``points`` evenly spaced positions from min - 3h to max + 3h. Groups with
     fewer than two values or zero spread give no rows. The per-group moments are joined
-    to the values, each value contributes to every grid point, and the contributions are
-    summed by (group, point): work grows with rows x points, state stays per group.
+    to the distinct values, each contributes (times its count) to every grid point, and
+    the contributions are summed by (group, point): work grows with distinct values x
+    points, state stays per group.
     """
     df, by, added = _grouped(df, by)
     vals = df.select(*by, F.col(value).cast("double").alias("__x")).where(F.col("__x").isNotNull())
@@ -126,11 +127,14 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 1
                           F.sequence(F.lit(0), F.lit(points - 1)),
                           lambda i: (F.col("__lo") - 3 * F.col("__h"))
                           + i * ((F.col("__hi") - F.col("__lo") + 6 * F.col("__h")) / (points - 1)))).alias("point", "x"))
-    # The grid holds ``points`` rows per group, a size fixed by the caller.
-    contrib = vals.join(F.broadcast(grid), by, "inner")
+    # Equal values contribute alike, so each distinct value is evaluated once, weighted by
+    # its count. The grid has ``points`` rows per group; the join is left to adaptive
+    # execution, which broadcasts it once its size is measured.
+    distinct_vals = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__c"))
+    contrib = distinct_vals.join(grid, by, "inner")
     z = (F.col("x") - F.col("__x")) / F.col("__h")
     dens = contrib.groupBy(*by, "point", "x", "__n", "__h").agg(
-        F.sum(F.exp(-0.5 * z * z) * _INV_SQRT_2PI).alias("__k"))
+        F.sum(F.col("__c") * F.exp(-0.5 * z * z) * _INV_SQRT_2PI).alias("__k"))
     out = dens.select(*by, F.col("point").cast("int"), "x",
                       (F.col("__k") / (F.col("__n") * F.col("__h"))).alias("density"))
     return _ungroup(out, added)

@@ -152,6 +152,21 @@ def test_kernel_density_matches_brute_force(spark):
     assert [r.density for r in rows] == pytest.approx(dens)
 
 
+
+def test_kernel_density_with_repeats_and_groups_matches_brute_force(spark):
+    # Group "a" repeats values and holds a null; group "b" has one value and gives no rows.
+    rows = [("a", 1.0), ("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 2.0), ("a", 5.0), ("a", None), ("b", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = kernel_density(df, "v", ["g"], points=4).orderBy("g", "point").collect()
+    xs = np.array([v for g, v in rows if g == "a" and v is not None])
+    h = np.std(xs, ddof=1) * len(xs) ** -0.2
+    grid = np.linspace(xs.min() - 3 * h, xs.max() + 3 * h, 4)
+    dens = [np.mean(np.exp(-0.5 * ((x - xs) / h) ** 2) / np.sqrt(2 * np.pi)) / h for x in grid]
+    assert {r.g for r in got} == {"a"}
+    assert [r.x for r in got] == pytest.approx(list(grid))
+    assert [r.density for r in got] == pytest.approx(dens)
+
+
 def test_csv_round_trip_keeps_quotes_and_line_breaks(spark, tmp_path):
     rows = [("r1", "o1", 5, 'diz "ótimo"', "linha 1\r\nlinha 2, fim ", dt.datetime(2018, 1, 1), dt.datetime(2018, 1, 2, 3, 4, 5, 6)),
             ("r2", "o2", 1, None, "", dt.datetime(2018, 1, 1), dt.datetime(2018, 1, 2)),
