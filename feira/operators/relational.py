@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest lookup table (rows) that may be shipped whole to every task.
-MAX_LOOKUP_ROWS = 100_000
-
-
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -50,22 +46,21 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """The table marked for broadcast when it holds at most ``MAX_LOOKUP_ROWS`` rows;
-    a larger one is joined as it is and Spark picks the strategy."""
-    return F.broadcast(table) if table.limit(MAX_LOOKUP_ROWS + 1).count() <= MAX_LOOKUP_ROWS else table
-
-
 def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join a lookup table (translations, aliases, display names), broadcast when small."""
-    return df.join(_small(table), on, how)
+    """Join a lookup table (translations, aliases, display names).
+
+    No broadcast hint: Spark broadcasts the table when its measured size is under the
+    session's broadcast threshold (from file sizes when planning, from the shuffled
+    size under adaptive execution) and joins it normally otherwise.
+    """
+    return df.join(table, on, how)
 
 
 def translate(df: DataFrame, translation: DataFrame, key: str, value: str, out: str,
               table_key: str | None = None) -> DataFrame:
     """Attach a translated name, falling back to the key itself when it has none."""
     t = translation.select(F.col(table_key or key).alias("__k"), F.col(value).alias("__v")).dropDuplicates(["__k"])
-    joined = df.join(_small(t), F.col(key) == F.col("__k"), "left")
+    joined = df.join(t, F.col(key) == F.col("__k"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__v"), F.col(key))).drop("__k", "__v")
 
 
