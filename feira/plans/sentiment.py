@@ -215,13 +215,16 @@ def scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- search and evaluation
 
-def search_classifier(prep: SQLTransformer, train: DataFrame, s: SentimentSettings) -> tuple[dict, DataFrame]:
+def search_classifier(prep: SQLTransformer, train: DataFrame,
+                      s: SentimentSettings) -> tuple[dict, DataFrame, DataFrame]:
     """Five-fold search of the classifier settings on training rows.
 
     Each fold gets its own vectoriser, fitted on the other folds, so the folds of the
     winning setting are also its out-of-fold evaluation: every training row is scored
     exactly once by a pipeline that never saw it. Returns the best setting (highest
-    mean fold AUC, earlier draw on a tie) and those out-of-fold scores.
+    mean fold AUC, earlier draw on a tie), those out-of-fold scores, and the stored
+    prepared training rows, from which the final model is fitted without preparing the
+    text again.
     """
     folded = with_folds(train, s)
     prepared = cut_lineage(prep.transform(folded))
@@ -256,7 +259,7 @@ def search_classifier(prep: SQLTransformer, train: DataFrame, s: SentimentSettin
             "fold", "label", F.col("prediction").cast("int").alias("prediction"),
             vector_to_array("probability")[1].alias("score"))
         oof = part if oof is None else oof.unionByName(part)
-    return space[best], oof
+    return space[best], oof, prepared
 
 
 def out_of_fold(prep: SQLTransformer, folded: DataFrame, s: SentimentSettings, params: dict,
@@ -355,10 +358,10 @@ def train_sentiment(spark: SparkSession, data_dir: str, s: SentimentSettings = S
     run_time = dt.datetime.now().replace(microsecond=0)
 
     t0 = time.perf_counter()
-    best, oof = search_classifier(prep, train, s)
+    best, oof, prepared = search_classifier(prep, train, s)
     cv_rows = fold_metrics(oof).where("fold = 0").first()
     cv_time = time.perf_counter() - t0
-    model = fit_pipeline(prep, train, s, best)
+    model = PipelineModel([prep, *fit_prepared(prepared.drop("fold"), s, best)])
     t0 = time.perf_counter()
     hold = binary_report(scored(model, test)).first()
     hold_time = time.perf_counter() - t0
