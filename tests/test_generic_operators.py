@@ -88,3 +88,27 @@ def test_format_value(spark):
     assert tuple(r) == ("12.35%", "1,234,568", "1,234,567.80", "2017-11-24")
     with pytest.raises(ValueError):
         format_value(F.col("p"), "roman")
+
+
+def test_tagged_files_carry_their_file_stem(spark, tmp_path):
+    from feira.sources.files import read_tagged_files
+
+    folder = tmp_path / "reviews"
+    folder.mkdir()
+    _write(folder / "beleza_saude.csv", "product_id,score\np1,5\np2,\n")
+    _write(folder / "esporte.csv", "product_id,score\np3,1\n")
+    schema = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("score", T.IntegerType())])
+    got = sorted(tuple(r) for r in read_tagged_files(spark, str(folder), schema, tag="category").collect())
+    assert got == [("p1", 5, "beleza_saude"), ("p2", None, "beleza_saude"), ("p3", 1, "esporte")]
+
+
+def test_partitioned_json_round_trip(spark, tmp_path):
+    from feira.sources.files import read_json, write_json
+
+    schema = T.StructType([T.StructField("category", T.StringType()), T.StructField("product_id", T.StringType()),
+                           T.StructField("score", T.IntegerType()), T.StructField("comment", T.StringType())])
+    rows = [("esporte", "1", 5, 'diz "ótimo"\nfim'), ("esporte", "2", None, None), ("beleza", "3", 1, "")]
+    path = str(tmp_path / "json")
+    write_json(spark.createDataFrame(rows, schema), path, partition_by=["category"])
+    back = read_json(spark, path, schema, multi_line=False)
+    assert sorted(tuple(r) for r in back.select(*[f.name for f in schema.fields]).collect()) == sorted(rows)
