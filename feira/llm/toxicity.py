@@ -25,7 +25,8 @@ LEAST_EDITABLE = 5          # letters; shorter words must match exactly
 WINDOW_WORDS = 60
 REJECT = 0.7
 FIT_ROWS = 3000             # texts of each label that the lexicon and the weights are fitted on
-LEAST_USE = 4               # a term must be used this often in toxic texts
+LEAST_USE = 4               # a term must be used this often in toxic texts,
+LEAST_SHARE = 0.01          # and in this share of them
 LEAST_RATIO = 20.0          # and be this much more frequent there than in others
 REPORTING = frozenset("said says wrote called quote quoted dijo llamó dit écrit sagte schrieb".split())
 QUOTED = re.compile(r"""["“„«][^"“”„«»\n]{1,120}["“”»]""")
@@ -37,14 +38,15 @@ class TermTrie:
 
     def __init__(self, terms: dict[str, float], known: frozenset[str] = frozenset()):
         self.terms, self.known, self.root = terms, known, {}
+        self.longest = max(map(len, terms), default=0)
         for term in terms:
             node = self.root
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = term
-        # One edit leaves the first two or the last two letters of a term as they are.
-        self.heads = {t[:2] for t in terms if len(t) >= LEAST_EDITABLE}
-        self.tails = {t[-2:] for t in terms if len(t) >= LEAST_EDITABLE}
+        # One edit leaves the first or the second half of a term as it is, so few words need the walk.
+        editable = [t for t in terms if len(t) >= LEAST_EDITABLE]
+        self.halves = {(len(t), t[:len(t) // 2]) for t in editable} | {(-len(t), t[len(t) // 2:]) for t in editable}
 
     def match(self, word: str) -> float:
         """The weight of the term that the word spells, exactly or with one edit; 0 for none.
@@ -53,16 +55,33 @@ class TermTrie:
         """
         if word in self.terms:
             return self.terms[word]
-        if len(word) < LEAST_EDITABLE - 1 or word in self.known or not (word[:2] in self.heads or word[-2:] in self.tails):
+        size = len(word)
+        if size < LEAST_EDITABLE - 1 or size > self.longest + 1 or word in self.known:
             return 0.0
-        return max((self.terms[t] for t in self.within_one_edit(word) if len(t) >= LEAST_EDITABLE), default=0.0)
+        sizes = (size - 1, size, size + 1)
+        if any((-n, word[n // 2 - n:]) in self.halves for n in sizes):
+            found = self.within_one_edit(word)
+        elif any((n, word[:n // 2]) in self.halves for n in sizes):
+            found = self.within_one_edit(word, (size - 1) // 2)
+        else:
+            return 0.0
+        return max((self.terms[t] for t in found if len(t) >= LEAST_EDITABLE), default=0.0)
 
-    def within_one_edit(self, word: str) -> list[str]:
-        """Walk the trie with the word's automaton: bit i of a state stands for i letters of the word read."""
+    def within_one_edit(self, word: str, exact_letters: int = 0) -> list[str]:
+        """Walk the trie with the word's automaton: bit i of a state stands for i letters of the word read.
+
+        The first ``exact_letters`` are taken as they are.
+        """
+        start = self.root
+        for letter in word[:exact_letters]:
+            start = start.get(letter)
+            if start is None:
+                return []
         places, accept, found = defaultdict(int), 1 << len(word), []
         for i, letter in enumerate(word):
             places[letter] |= 1 << i
-        stack = [(self.root, 1, 3)]     # without an edit; with at most one, which may have skipped a letter
+        # States without an edit, and with at most one, which may have skipped a letter.
+        stack = [(start, 1 << exact_letters, 3 << exact_letters)]
         while stack:
             node, exact, edited = stack.pop()
             for letter, below in node.items():
@@ -138,7 +157,8 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray) -> TermTrie:
     """
     texts = [QUOTED.sub(" ", text.lower()) for text in texts]
     number = Counter(w for text, label in zip(texts, toxic) if label for w in set(WORD.findall(text)))
-    number = {w: n for w, n in number.items() if n >= LEAST_USE and len(w) > 2}
+    least = max(LEAST_USE, LEAST_SHARE * toxic.sum())
+    number = {w: n for w, n in number.items() if n >= least and len(w) > 2}
     before, clean = defaultdict(set), Counter()
     for text, label in zip(texts, toxic):
         words = WORD.findall(text)
@@ -153,7 +173,7 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray) -> TermTrie:
     for word, n in number.items():
         use = min(n, len(before[word]))
         ratio = (use / shares[1]) / ((clean[word] + 0.1) / shares[0])
-        if use >= LEAST_USE and ratio >= LEAST_RATIO:
+        if use >= least and ratio >= LEAST_RATIO:
             terms[word] = float(np.log(ratio))
     trie = TermTrie(terms)
     known = {w for text, label in zip(texts, toxic) if not label
@@ -171,12 +191,12 @@ def draw_training_rows(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_R
     stands_for = F.when(F.col("toxic") == 1, max(1.0, counts.get(1, 0) / fit_rows)).otherwise(max(1.0, counts.get(0, 0) / fit_rows))
     drawn = (learn.select("doc_id", "toxic", stands_for.alias("stands_for"))
              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 / F.col("stands_for")))
-    return docs.select("doc_id", "text").join(drawn, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")      # bounded by fit_rows
 
 
 def fit_toxicity(rows: DataFrame) -> ToxicityModel:
     """Fit on a bounded table of (text, toxic, stands_for). Null texts are empty; without both labels every score is low."""
-    sample = rows.select(F.coalesce("text", F.lit("")), F.col("toxic").cast("int"), "stands_for").orderBy("doc_id").collect()
+    sample = sorted(rows.select(F.coalesce("text", F.lit("")), F.col("toxic").cast("int"), "stands_for").collect())
     texts, toxic = [r[0] for r in sample], np.array([r[1] for r in sample], int)
     model = ToxicityModel(learn_lexicon(texts, toxic), np.array([-4.0, 0.0, 0.0]))
     if len(set(toxic)) == 2:
