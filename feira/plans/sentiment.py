@@ -17,6 +17,7 @@ import hashlib
 import math
 import random
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
@@ -317,10 +318,24 @@ def input_fingerprint(spark: SparkSession, paths: list[str], s: SentimentSetting
     return h.hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, p: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(p)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+def save_model(spark: SparkSession, name: str, model: PipelineModel, params: dict) -> str:
+    """Save a model and its settings in a new folder below ``name``; return that folder.
+
+    The settings are written last and mark the folder as complete, so readers never meet a model in
+    the making, and several runs can save at once.
+    """
+    run = f"{models_dir(spark)}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    model.write().save(f"{run}/model")
+    spark.createDataFrame([params]).coalesce(1).write.json(f"{run}/params")
+    return run
+
+
+def latest_model(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest complete model saved as ``name``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{models_dir(spark)}/{name}/*/params/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    runs = sorted(f.getPath().getParent().getParent().toString() for f in found or [])
+    return runs[-1] if runs else None
 
 
 def metric_rows(spark: SparkSession, rows: list[dict], run_time) -> DataFrame:
@@ -378,10 +393,8 @@ def train_sentiment(spark: SparkSession, data_dir: str, s: SentimentSettings = S
     trained = TrainedSentiment(model, s, best, metrics)
     if save:
         key = input_fingerprint(spark, [table_path(data_dir, "order_reviews"), table_path(data_dir, "stem_rules")], s)
-        model.write().overwrite().save(f"{models_dir(spark)}/sentiment-{key}")
-        model.write().overwrite().save(f"{models_dir(spark)}/sentiment")
-        spark.createDataFrame([best]).coalesce(1).write.mode("overwrite").json(
-            f"{models_dir(spark)}/sentiment-{key}-params")
+        for name in (f"sentiment-{key}", "sentiment"):
+            save_model(spark, name, model, best)
     if log:
         log_metrics(spark, [{"model": "logistic_regression", "approach": r["approach"], "acc": r["accuracy"],
                              "precision": r["precision"], "recall": r["recall"], "f1": r["f1"], "auc": r["auc"],
@@ -395,9 +408,9 @@ def chosen_params(spark: SparkSession, data_dir: str, s: SentimentSettings = Sen
     if (data_dir, s) in _TRAINED:
         return _TRAINED[(data_dir, s)].params
     key = input_fingerprint(spark, [table_path(data_dir, "order_reviews"), table_path(data_dir, "stem_rules")], s)
-    path = f"{models_dir(spark)}/sentiment-{key}-params"
-    if _exists(spark, path):
-        return spark.read.json(path).first().asDict()
+    saved = latest_model(spark, f"sentiment-{key}")
+    if saved:
+        return spark.read.json(f"{saved}/params").first().asDict()
     return train_sentiment(spark, data_dir, s).params
 
 
@@ -406,9 +419,9 @@ def sentiment_model(spark: SparkSession, data_dir: str, s: SentimentSettings = S
     if (data_dir, s) in _TRAINED:
         return _TRAINED[(data_dir, s)].model
     key = input_fingerprint(spark, [table_path(data_dir, "order_reviews"), table_path(data_dir, "stem_rules")], s)
-    path = f"{models_dir(spark)}/sentiment-{key}"
-    if _exists(spark, path) and _exists(spark, path + "-params"):
-        return PipelineModel.load(path)
+    saved = latest_model(spark, f"sentiment-{key}")
+    if saved:
+        return PipelineModel.load(f"{saved}/model")
     return train_sentiment(spark, data_dir, s).model
 
 

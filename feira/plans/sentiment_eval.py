@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from feira.operators.classification import binary_report, confusion_counts, threshold_metrics
 from feira.plans.sentiment import (TEXT, SentimentSettings, chosen_params, _balanced_weights, fit_pipeline, fit_prepared,
-                                   fit_vectorizer, fold_metrics, labelled_corpus, log_metrics, metric_rows, models_dir, out_of_fold,
-                                   preparation_stage, scored, search_classifier, sentiment_model, train_sentiment,
+                                   fit_vectorizer, fold_metrics, labelled_corpus, log_metrics, metric_rows, out_of_fold,
+                                   preparation_stage, save_model, scored, search_classifier, sentiment_model, train_sentiment,
                                    with_folds)
 from feira.session import cut_lineage
 from feira.sources.tables import Market
@@ -147,7 +147,7 @@ def tune_sentiment_vectorizer_job(spark: SparkSession, data_dir: str, grid=((500
     s = replace(base, max_features=best[0], min_df=best[1], max_df=best[2])
     labelled = labelled_corpus(m.order_reviews, s).drop("split")
     refit = fit_pipeline(prep, labelled, s, params)
-    refit.write().overwrite().save(f"{models_dir(spark)}/sentiment_tuned")
+    save_model(spark, "sentiment", refit, params)
     df = spark.createDataFrame(rows, "max_features int, min_df int, max_df double, mean_f1 double")
     from pyspark.sql import Window
 
@@ -213,20 +213,19 @@ def save_and_reload_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = preparation_stage(m.stem_rules)
     params = _best_params(spark, data_dir, s)
     model = fit_pipeline(prep, train, s, params)
-    path = f"{models_dir(spark)}/sentiment_reload_check"
-    model.write().overwrite().save(path)
+    path = save_model(spark, "sentiment_reload_check", model, params)
     docs = labelled_corpus(m.order_reviews, s).drop("split")
     before = model.transform(docs).select(F.col(TEXT).alias("review_comment_message"), "label",
                                           F.col("prediction").cast("int").alias("prediction_before"))
     # A new session loads the stored stages without refitting and writes its predictions;
     # the original session reads them back for the side-by-side comparison.
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(fresh).load(f"{path}/model")
     docs_fresh = labelled_corpus(Market(fresh, data_dir).order_reviews, s).drop("split")
-    after_path = f"{path}_predictions"
+    after_path = f"{path}/predictions"
     (loaded.transform(docs_fresh)
      .select(F.col(TEXT).alias("review_comment_message"), "label",
              F.col("prediction").cast("int").alias("prediction_after"))
-     .write.mode("overwrite").parquet(after_path))
+     .write.parquet(after_path))
     after = spark.read.parquet(after_path)
     return before.join(after, ["review_comment_message", "label"], "inner")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic, UTC wall clock for the zone-less
@@ -33,17 +31,16 @@ def get_session(app_name: str = "feira", master: str | None = None, conf: dict |
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, setting a private one only when none is configured.
+    """Return the cluster's checkpoint folder, or one below the warehouse when none is configured.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    A local session without that setting (tests, a laptop) gets a fresh folder.
+    Both are storage that all executors share.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="feira-ckpt-")
+        configured = warehouse_dir(spark).rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 

@@ -1,12 +1,13 @@
 """Catalog tables: typed parquet tables below the warehouse folder, replaced or appended.
 
-Tables are written to ``<warehouse>/<database>.db/<name>`` and registered over that
-location, so a table written by one application is found again by the next one even
-with a session-local catalog.
+Appended tables lie in ``<warehouse>/<database>.db/<name>``, so that the next application adds to
+them. Replaced tables get a new folder beside it for each version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.session import warehouse_dir
@@ -29,11 +30,17 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> No
 def save_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE, mode: str = "overwrite",
                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a parquet table (replacing it by default, or appending) and return a
-    scan of the stored rows, so later actions read the files instead of recomputing."""
+    scan of the stored rows, so later actions read the files instead of recomputing.
+
+    A replacement is written to a new folder, and the table points there once it is complete.
+    Readers of the earlier version keep their files, also when several runs write at once.
+    """
     spark = df.sparkSession
     ensure_database(spark, database)
     location = table_location(spark, name, database)
-    writer = df.write.mode(mode).format("parquet")
+    if mode == "overwrite":
+        location = f"{location}-{uuid.uuid4().hex}"
+    writer = df.write.mode("append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
@@ -42,5 +49,4 @@ def save_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE, mode:
     spark.catalog.createTable(full, path=location, source="parquet")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {full}")
-    spark.catalog.refreshTable(full)
-    return spark.table(full)
+    return spark.read.parquet(location)

@@ -1,10 +1,7 @@
-"""Shared fixtures: one local Spark session and helpers to compare a job with its reference SQL."""
+"""Shared fixtures: one local Spark session and the test data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
@@ -12,15 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feira.session import get_session
-from feira.sources.tables import SCHEMAS, table_path
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(data_root(), sf)
+from table_helpers import data_root, sf_dir
 
 
 @pytest.fixture(scope="session")
@@ -49,78 +38,3 @@ def medium() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return float(v)
-    if hasattr(v, "to_pydatetime"):
-        v = v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, dt.date):
-        return dt.datetime(v.year, v.month, v.day).isoformat()
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if x is None else (1, str(x)) if not isinstance(x, float) else (1, f"{x:.6e}") for x in row)
-
-
-def _close(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    import duckdb
-
-    con = duckdb.connect()
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
-
-
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def assert_same_rows(df, sql: str, data_dir: str):
-    """The job's rows equal the SQL's rows as multisets (floats to 1e-9 relative)."""
-    scols, srows = spark_rows(df)
-    dcols, drows = duckdb_rows(sql, data_dir)
-    assert scols == dcols, (scols, dcols)
-    assert len(srows) == len(drows), (len(srows), len(drows))
-    srows = sorted(srows, key=_key)
-    drows = sorted(drows, key=_key)
-    for a, b in zip(srows, drows):
-        assert _close(a, b), (a, b)
-
-
-def make_table(spark, folder: str, name: str, rows: list[tuple]):
-    """Write rows (in the declared column order) as ``<folder>/<name>.parquet``."""
-    df = spark.createDataFrame(rows, SCHEMAS[name])
-    df.coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
-    return df

@@ -14,7 +14,7 @@ from feira.operators.relational import drop_all_duplicates
 from feira.plans import commerce, customers, delivery, payments
 from feira.sources.tables import Market
 
-from conftest import make_table
+from table_helpers import make_table
 
 T = dt.datetime
 ID = "{:032x}".format

@@ -25,7 +25,7 @@ from feira.plans.review_text import label_reviews, ngram_expr, split_train_test
 from feira.sources.files import read_csv, write_csv
 from feira.sources.tables import SCHEMAS
 
-from conftest import sf_dir
+from table_helpers import sf_dir
 
 
 def test_cleaning_examples(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from feira.plans import sql as reference_sql
 
-from conftest import assert_same_rows
+from table_helpers import assert_same_rows
 
 PLAN_MODULES = ["commerce", "customers", "delivery", "etl", "exports", "geo", "model_reports", "pages",
                 "payments", "profiling", "review_text"]
