@@ -119,12 +119,10 @@ def status_share_by_year(shop_orders: DataFrame) -> DataFrame:
     percent of the year's orders (half-even, 2 decimals)."""
     orders = enrich_orders(shop_orders).select("purchase_year", "order_status")
     counts = orders.groupBy("purchase_year", "order_status").agg(F.count(F.lit(1)).alias("n_orders"))
-    # Long to wide over the statuses that occur (Spark caps pivot values), then back to
-    # long form: absent (year, status) cells become explicit zeros.
-    wide = counts.groupBy("purchase_year").pivot("order_status").agg(F.first("n_orders"))
-    statuses = [c for c in wide.columns if c != "purchase_year"]
-    long = wide.unpivot(["purchase_year"], statuses, "order_status", "n_orders")
-    long = long.withColumn("n_orders", F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint"))
+    # Every year with every status; both lists come from the counted rows and stay short.
+    grid = counts.select("purchase_year").distinct().crossJoin(counts.select("order_status").distinct())
+    long = (grid.join(counts, ["purchase_year", "order_status"], "left")
+            .withColumn("n_orders", F.coalesce("n_orders", F.lit(0)).cast("bigint")))
     return long.select("purchase_year", "order_status", "n_orders",
                        share_of_total("n_orders", ["purchase_year"], 2).alias("pct"))
 

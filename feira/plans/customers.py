@@ -135,6 +135,26 @@ def review_answer_delay(m: Market) -> DataFrame:
         F.percentile(F.floor("hours"), F.lit(0.5)).alias("median_answer_hours"))
 
 
+def seller_category_concentration(m: Market) -> DataFrame:
+    """Per seller: categories sold, delivered revenue, and the top category with its percent of that
+    revenue, to tell specialists from generalists. Items without a category are left out."""
+    items = delivered_items(m.shop_orders, m.order_items, [])
+    categories = m.products.select("product_id", "product_category_name").where("product_category_name is not null")
+    revenue = (items.join(categories, "product_id").groupBy("seller_id", "product_category_name")
+               .agg(F.sum("price").cast("decimal(22,2)").alias("revenue")))
+    # The smallest (minus revenue, name) is the highest revenue, and of equal ones the first name.
+    top = F.min(F.struct((-F.col("revenue")).alias("minus"), F.col("product_category_name").alias("name"), "revenue"))
+    sellers = revenue.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_categories"),
+                                               F.sum("revenue").cast("decimal(22,2)").alias("revenue"), top.alias("top"))
+    share = 100 * F.col("top.revenue").cast("double") / F.nullif(F.col("revenue").cast("double"), F.lit(0.0))
+    return sellers.select("seller_id", "n_categories", "revenue", F.col("top.name").alias("top_category"),
+                          F.col("top.revenue").alias("top_revenue"), share.alias("top_pct"))
+
+
+def seller_category_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seller_category_concentration(Market(spark, data_dir))
+
+
 def seller_repeat_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_repeat_buyers(Market(spark, data_dir))
 

@@ -14,6 +14,7 @@ from feira.operators.relational import drop_all_duplicates
 from feira.plans import commerce, customers, delivery, payments
 from feira.sources.tables import Market
 
+from feira.sources.tables import SCHEMAS
 from table_helpers import make_table
 
 T = dt.datetime
@@ -140,3 +141,14 @@ def test_vouchers_then_card(spark, tmp_path):
     m = _market(spark, tmp_path, [_order(1, T(2017, 1, 1))], [_item(1, 1)], pays=pays)
     r = payments.order_payments(m.payments).first()
     assert (r.voucher, r.credit_card, r.boleto, r.max_sequential, r.total_value) == (20.0, 60.0, 0.0, 3, Decimal("100.00"))
+
+
+def test_statuses_that_differ_in_case_or_hold_a_dot(spark):
+    import datetime as dt
+
+    from feira.plans.commerce import status_share_by_year
+
+    day = dt.datetime(2017, 5, 1)
+    rows = [(str(i), str(i), status, day, None, None, None, day) for i, status in enumerate(("sent", "Sent", "a.b", "sent"))]
+    found = status_share_by_year(spark.createDataFrame(rows, SCHEMAS["shop_orders"])).collect()
+    assert sorted((r.order_status, r.n_orders) for r in found) == [("Sent", 1), ("a.b", 1), ("sent", 2)]
