@@ -46,6 +46,23 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def extremes(df: DataFrame, key: str, k: int, positive_only: bool = False) -> DataFrame:
+    """The ``k`` highest and lowest keys per metric of ``(key, metric, value)`` rows, with the
+    metric's mean over all keys. ``positive_only`` keeps keys without any value off the bottom.
+
+    For already aggregated rows: each metric is ranked in one task.
+    """
+    metric = Window.partitionBy("metric")
+    listed = F.col("value") > 0 if positive_only else F.lit(True)
+    ranked = df.select(
+        "metric", key, "value", F.avg("value").over(metric).alias("metric_mean"), listed.alias("__listed"),
+        F.row_number().over(metric.orderBy(F.desc("value"), F.asc(key))).alias("top"),
+        F.row_number().over(metric.orderBy(F.desc(listed), F.asc("value"), F.asc(key))).alias("bottom"))
+    sides = ranked.unpivot(["metric", key, "value", "metric_mean", "__listed"], ["top", "bottom"], "side", "rank")
+    return sides.where((F.col("rank") <= k) & ((F.col("side") == "top") | F.col("__listed"))).select(
+        "metric", "side", F.col("rank").cast("int"), key, "value", "metric_mean")
+
+
 def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join a lookup table (translations, aliases, display names).
 

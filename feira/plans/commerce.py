@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.calendar import PERIODS, WEEKDAYS, calendar_columns, day_period, order_by_list, week_part
 from feira.functions.numeric import growth_pct, pct, ratio
-from feira.operators.relational import lookup, share_of_total, top_n_per_group, translate
+from feira.operators.relational import extremes, lookup, share_of_total, top_n_per_group, translate
 from feira.operators.stats import box_stats, histogram
 from feira.sources.tables import Market
 
@@ -42,8 +42,12 @@ def enrich_orders(shop_orders: DataFrame) -> DataFrame:
 
     A missing status becomes ``created``, the loader's default.
     """
-    o = distinct_orders(shop_orders)
-    return o.select(
+    return with_calendar(distinct_orders(shop_orders))
+
+
+def with_calendar(orders: DataFrame) -> DataFrame:
+    """The columns of the enriched order table for every given row, copies included."""
+    return orders.select(
         "order_id", "customer_id",
         F.coalesce(F.col("order_status"), F.lit("created")).alias("order_status"),
         "order_purchase_timestamp", "order_estimated_delivery_date",
@@ -353,13 +357,75 @@ def metric_extremes(m: Market, k: int = 5) -> DataFrame:
                      F.col("n_orders").cast("double").alias("n_orders"),
                      _order_size())
     long = per.unpivot(["product_category_name"], ["revenue", "n_orders", "order_size"], "metric", "value")
-    means = long.groupBy("metric").agg(F.avg("value").alias("metric_mean"))
-    top = top_n_per_group(long, ["metric"], [F.desc("value"), F.asc("product_category_name")], k)
-    bottom = top_n_per_group(long, ["metric"], [F.asc("value"), F.asc("product_category_name")], k)
-    both = (top.withColumn("side", F.lit("top"))
-            .unionByName(bottom.withColumn("side", F.lit("bottom"))))
-    return both.join(means, "metric", "inner").select(
-        "metric", "side", F.col("rank").cast("int"), "product_category_name", "value", "metric_mean")
+    return extremes(long, "product_category_name", k)
+
+
+def state_trade_extremes(m: Market, k: int = 5) -> DataFrame:
+    """The states that buy and sell most and least, against the average state.
+
+    Metrics are revenue by the buyer's state, revenue by the seller's state and the number of
+    sellers. States without any trade count in the mean but not among the lowest.
+    """
+    items = delivered_items(m.shop_orders, m.order_items, ["customer_id"])
+    buyers = m.buyers.select("customer_id", F.col("customer_state").alias("state"))
+    sellers = m.sellers.select("seller_id", F.col("seller_state").alias("state"))
+
+    def part(rows: DataFrame, metric: str, value) -> DataFrame:
+        return rows.select("state", F.lit(metric).alias("metric"), value.cast("decimal(12,2)").alias("value"))
+
+    zeros = buyers.select("state").unionByName(sellers.select("state")).distinct().select(
+        "state", F.explode(F.array(F.lit("bought"), F.lit("sold"), F.lit("sellers"))).alias("metric"),
+        F.lit(0).cast("decimal(12,2)").alias("value"))
+    rows = (part(items.join(buyers, "customer_id"), "bought", F.col("price"))
+            .unionByName(part(items.join(sellers, "seller_id"), "sold", F.col("price")))
+            .unionByName(part(sellers, "sellers", F.lit(1))).unionByName(zeros))
+    per = rows.groupBy("state", "metric").agg(F.sum("value").cast("double").alias("value"))
+    return extremes(per, "state", k, positive_only=True)
+
+
+def category_demand_by_state(m: Market, drop_rarest: int = 5) -> DataFrame:
+    """Each category's share of the items bought in a state against its share overall, without
+    the ``drop_rarest`` categories that sell fewest items."""
+    items = delivered_items(m.shop_orders, m.order_items, ["customer_id"])
+    products = m.products.select("product_id", "product_category_name").where("product_category_name IS NOT NULL")
+    per = (items.join(m.buyers.select("customer_id", "customer_state"), "customer_id").join(products, "product_id")
+           .groupBy("customer_state", "product_category_name").agg(F.count(F.lit(1)).alias("n_items")))
+    totals = per.groupBy("product_category_name").agg(F.sum("n_items").alias("n_total"))
+    rarest = totals.orderBy(F.asc("n_total"), F.desc("product_category_name")).limit(drop_rarest)
+    kept = totals.join(rarest, "product_category_name", "left_anti").select(
+        "product_category_name", share_of_total("n_total").alias("overall_pct"))
+    return per.join(kept, "product_category_name").select(
+        "customer_state", "product_category_name", "n_items",
+        share_of_total("n_items", ["customer_state"]).alias("state_pct"), "overall_pct")
+
+
+# Lower edges of the photo-count and description-length bands.
+PHOTO_BANDS = (0, 2, 4)
+DESCRIPTION_BANDS = (0, 250, 500, 1000)
+
+
+def _band(column: str, edges: Sequence[int]) -> F.Column:
+    """The highest edge that the value reaches; values below the first edge belong to it."""
+    return F.greatest(F.lit(edges[0]), *[F.when(F.col(column) >= e, F.lit(e)) for e in edges[1:]])
+
+
+def listing_quality_effect(m: Market) -> DataFrame:
+    """Products, delivered revenue and mean review score per band of photo count and description
+    length, to see whether richer listings sell and rate better."""
+    measures = ("product_photos_qty", "product_description_lenght")
+    bands = ["photos_from", "description_from"]
+    products = m.products.where(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in measures)).select(
+        "product_id", _band(measures[0], PHOTO_BANDS).alias(bands[0]),
+        _band(measures[1], DESCRIPTION_BANDS).alias(bands[1]))
+    reviews = m.order_reviews.groupBy("order_id").agg(F.avg("review_score").alias("score"))
+    orders = (delivered_items(m.shop_orders, m.order_items).join(products, "product_id")
+              .groupBy("order_id", *bands).agg(F.sum("price").alias("price")))
+    sold = orders.join(reviews, "order_id", "left").groupBy(*bands).agg(
+        F.sum("price").alias("revenue"), F.count("score").alias("n_scored_orders"), F.avg("score").alias("mean_score"))
+    listed = products.groupBy(*bands).agg(F.count(F.lit(1)).alias("n_products"))
+    return listed.join(sold, bands, "left").select(
+        *bands, "n_products", F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+        F.coalesce("n_scored_orders", F.lit(0)).cast("bigint").alias("n_scored_orders"), "mean_score")
 
 
 # ---------------------------------------------------------------- entries
@@ -438,3 +504,15 @@ def mean_and_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_extremes(Market(spark, data_dir))
+
+
+def state_trade_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_trade_extremes(Market(spark, data_dir))
+
+
+def category_demand_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_demand_by_state(Market(spark, data_dir))
+
+
+def listing_quality_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_quality_effect(Market(spark, data_dir))

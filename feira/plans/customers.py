@@ -17,15 +17,18 @@ from feira.plans.delivery import order_scores
 from feira.sources.tables import Market
 
 
-def purchase_sequence(m: Market) -> DataFrame:
-    """Each person's delivered orders numbered 1, 2, ... by purchase time, then order id,
-    with the order's item total."""
+def person_orders(m: Market) -> DataFrame:
+    """Delivered orders with the person behind them and the order's item total."""
     items = delivered_items(m.shop_orders, m.order_items, ["customer_id", "order_purchase_timestamp"])
     orders = items.groupBy("order_id", "customer_id", "order_purchase_timestamp").agg(
         F.sum("price").cast("decimal(22,2)").alias("order_total"))
-    buyers = m.buyers.select("customer_id", "customer_unique_id")
-    orders = orders.join(buyers, "customer_id", "inner")
-    numbered = sequence_number(orders, ["customer_unique_id"], ["order_purchase_timestamp", "order_id"], "seq")
+    return orders.join(m.buyers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
+
+
+def purchase_sequence(m: Market) -> DataFrame:
+    """Each person's delivered orders numbered 1, 2, ... by purchase time, then order id,
+    with the order's item total."""
+    numbered = sequence_number(person_orders(m), ["customer_unique_id"], ["order_purchase_timestamp", "order_id"], "seq")
     return numbered.select("customer_unique_id", "order_id", "order_purchase_timestamp",
                            F.year("order_purchase_timestamp").alias("purchase_year"), "order_total",
                            F.col("seq").cast("int"))
@@ -33,12 +36,29 @@ def purchase_sequence(m: Market) -> DataFrame:
 
 def repeat_purchase_distribution(m: Market) -> DataFrame:
     """People by number of delivered orders, with percent of all people."""
-    per_person = (purchase_sequence(m).groupBy("customer_unique_id")
-                  .agg(F.count(F.lit(1)).alias("order_count")))
+    per_person = person_orders(m).groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("order_count"))
     dist = per_person.groupBy("order_count").agg(F.count(F.lit(1)).alias("n_customers"))
     return dist.select("order_count", "n_customers", share_of_total("n_customers").alias("pct"))
 
 
+def buyer_cohort_retention(m: Market) -> DataFrame:
+    """Of the people who first bought in a month, how many bought again in each later month.
+
+    Orders are reduced to one row per person and month first, so a person with very many
+    orders weighs no more than the calendar.
+    """
+    months = person_orders(m).select(
+        "customer_unique_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    active = months.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("n_active"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("n_active"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", since.alias("months_since"), size.alias("cohort_size"), "n_active",
+                         (100.0 * F.col("n_active") / size).alias("active_pct"))
+
+
 def category_worst_score(m: Market, k: int = 20) -> DataFrame:
     """Per English category: worst order-level review score and distinct buyers, top ``k`` by buyers."""
     facts = (delivered_facts(m).select("order_id", "product_category_name_english", "customer_unique_id")
@@ -181,3 +201,7 @@ def category_worst_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_headline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_headline(Market(spark, data_dir))
+
+
+def buyer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyer_cohort_retention(Market(spark, data_dir))

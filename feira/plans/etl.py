@@ -16,11 +16,12 @@ Constraints (per raw table):
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators.cumulative import running_sums
-from feira.plans.commerce import enrich_orders
+from feira.plans.commerce import with_calendar
 from feira.sources.catalog import save_table
 from feira.sources.tables import RAW_MARKET_TABLES, SCHEMAS, Market
 
@@ -40,6 +41,8 @@ PRIMARY_KEYS = {
     "shop_orders": "order_id", "buyers": "customer_id", "products": "product_id", "sellers": "seller_id",
     "category_translation": "product_category_name",
 }
+# Keys that the load enforces. Buyers are loaded with repeated ids; validate_constraints reports them.
+LOADED_KEYS = {table: key for table, key in PRIMARY_KEYS.items() if table != "buyers"}
 # (child table, child column, parent table, parent column)
 FOREIGN_KEYS = (
     ("order_items", "order_id", "shop_orders", "order_id"),
@@ -111,10 +114,10 @@ def validate_constraints(m: Market) -> DataFrame:
 
 
 def _target_rows(m: Market, table: str) -> DataFrame:
-    """Raw rows as the loaded table keeps them: orders enriched, every table distinct."""
-    if table == "shop_orders":
-        return enrich_orders(m.shop_orders.distinct())
-    return m.table(table).distinct()
+    """Raw rows as the loaded table keeps them: every table distinct, orders enriched. Rows that
+    disagree about an order all stay, so that the key check finds them."""
+    rows = m.table(table).distinct()
+    return with_calendar(rows) if table == "shop_orders" else rows
 
 
 def checked_rows(table: str, rows: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def checked_rows(table: str, rows: DataFrame) -> DataFrame:
     held by two or more distinct rows puts all of them in quarantine."""
     checks = _row_checks(table, rows)
     broken = [F.when(v, F.lit(f"{rule}:{col}")) for rule, col, v in checks]
-    key = PRIMARY_KEYS.get(table)
+    key = LOADED_KEYS.get(table)
     if key:
         dup = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(
             key, F.lit(True).alias("__dup"))
@@ -141,11 +144,11 @@ def etl_load_marketplace(m: Market, database: str = "feira") -> DataFrame:
     for table in RAW_MARKET_TABLES:
         target = TARGETS[table]
         rows_read = m.table(table).count()
-        checked = checked_rows(table, _target_rows(m, table))
-        staged = save_table(checked, f"{target}__checked", database)
-        clean = save_table(staged.where(F.size("__rules") == 0).drop("__rules"), target, database)
-        quarantine = save_table(staged.where(F.size("__rules") > 0).withColumnRenamed("__rules", "rules"),
+        checked = checked_rows(table, _target_rows(m, table)).persist(StorageLevel.DISK_ONLY)
+        clean = save_table(checked.where(F.size("__rules") == 0).drop("__rules"), target, database)
+        quarantine = save_table(checked.where(F.size("__rules") > 0).withColumnRenamed("__rules", "rules"),
                                 f"{target}_quarantine", database)
+        checked.unpersist()
         summary.append((target, rows_read, clean.count(), quarantine.count()))
     orphans = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
