@@ -2,64 +2,38 @@
 
 ``row_number()`` over ``Window.partitionBy(key)`` sends each group to one task. When a
 single key holds a large share of all rows (one buyer with very many orders, one hot
-seller), that task becomes the job. ``sequence_number`` numbers ordinary groups with the
-plain window and splits each hot group into contiguous slices by a range partitioning on
-(key, order): slices are numbered in parallel and shifted by the row counts of the
-earlier slices of the same key.
+seller), that task becomes the job. ``sequence_number`` cuts all rows into slices along
+(key, order), numbers the slices in parallel, and shifts a group that began in an
+earlier slice by its rows there.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.session import cut_lineage
-
-# Groups above this many rows are split; each slice of a split group holds about this many.
-DEFAULT_HOT_ROWS = 2_000_000
-
-
-def _order_cols(order: Sequence) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+from feira.operators.cumulative import in_slices
 
 
 def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence, out: str = "seq",
-                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                    slices: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its ``by`` group under ``order``.
 
     ``order`` must be a total order within a group (end it with a unique key), so the
-    numbering is deterministic. Keys with more than ``hot_rows`` rows are numbered in
-    slices of about ``hot_rows`` rows each; there are at most rows / hot_rows such keys,
-    which bounds the key list and the slice-offset table that are broadcast.
+    numbering is deterministic.
     """
-    by = list(by)
-    order_cols = _order_cols(order)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-    hot = sizes.where(F.col("__n") > hot_rows)
-    hot_total = hot.agg(F.sum("__n")).first()[0] or 0
-    plain = Window.partitionBy(*by).orderBy(*order_cols)
-    if hot_total == 0:
-        return df.withColumn(out, F.row_number().over(plain))
-
-    hot_keys = F.broadcast(hot.select(*by))
-    normal = df.join(hot_keys, by, "left_anti").withColumn(out, F.row_number().over(plain))
-
-    slices = max(2, math.ceil(hot_total / hot_rows))
-    sliced = (df.join(hot_keys, by, "left_semi")
-              .repartitionByRange(slices, *[F.col(c) for c in by], *order_cols)
-              .withColumn("__slice", F.spark_partition_id()))
-    # Fix the slice assignment once, in the cluster's checkpoint folder, so the counts
-    # and the numbering below see the same slices even if a task is re-run.
-    sliced = cut_lineage(sliced)
-    local = sliced.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__slice", *by).orderBy(*order_cols)))
-    counts = sliced.groupBy("__slice", *by).agg(F.count(F.lit(1)).alias("__c"))
-    earlier = Window.partitionBy(*by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__slice", *by, F.coalesce(F.sum("__c").over(earlier), F.lit(0)).alias("__off"))
-    numbered = (local.join(F.broadcast(offsets), ["__slice", *by], "inner")
-                .withColumn(out, (F.col("__local") + F.col("__off")).cast("int"))
-                .drop("__slice", "__local", "__off"))
-    return normal.unionByName(numbered.select(*normal.columns))
+    keys = [F.col(c) for c in by]
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    rows = in_slices(df, [*keys, *order_cols], slices).withColumn("__group", F.struct(*keys))
+    # Only the first group of a slice can have begun earlier: at most one group per slice is counted.
+    split = rows.groupBy("__slice").agg(F.min("__group").alias("__first")).select("__first").distinct()
+    counts = rows.join(split, F.col("__group").eqNullSafe(F.col("__first")), "left_semi").groupBy(
+        F.col("__slice").alias("__s"), F.col("__group").alias("__g")).agg(F.count(F.lit(1)).alias("__c"))
+    earlier = Window.partitionBy("__g").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__s", "__g", F.sum("__c").over(earlier).alias("__before"))
+    local = F.row_number().over(Window.partitionBy("__slice", *by).orderBy(*order_cols))
+    numbered = rows.withColumn("__local", local).join(
+        offsets, (F.col("__slice") == F.col("__s")) & F.col("__group").eqNullSafe(F.col("__g")), "left")
+    return numbered.select(*df.columns, (F.col("__local") + F.coalesce("__before", F.lit(0))).cast("int").alias(out))

@@ -20,18 +20,13 @@ from pyspark.sql import DataFrame
 
 from feira.functions.text import sql_string
 
-# Largest rule table accepted; rules are compiled into the expression itself.
-MAX_RULES = 5_000
-
 PLURAL, FEMININE, ADVERB, AUGMENTATIVE, NOUN, VERB, VOWEL = range(7)
 
 
 def load_rules(rules: DataFrame) -> dict[int, list[tuple]]:
-    """Fetch a (small, fixed) rule table, grouped by step in position order."""
+    """Fetch the rule table, which is compiled into the expression, grouped by step in position order."""
     rows = rules.select("step", "position", "suffix", "min_stem", "replacement", "exceptions") \
-        .distinct().limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} stemming rules")
+        .distinct().collect()
     by_step: dict[int, list[tuple]] = defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.step, r.position)):
         by_step[int(r.step)].append((r.suffix, int(r.min_stem), r.replacement, list(r.exceptions or [])))

@@ -18,6 +18,7 @@ from feira.functions.numeric import pct
 from feira.operators.relational import drop_all_duplicates, share_of_total, top_n_per_group
 from feira.operators.stats import box_stats, histogram
 from feira.plans.commerce import delivered_facts, delivered_items, delivered_orders
+from feira.session import cut_lineage
 from feira.sources.tables import Market
 
 LATE_TO_CARRIER = "late deliver to carrier"
@@ -96,18 +97,16 @@ def category_delivery_spread(m: Market, categories: Sequence[str] | None = None,
 
 def on_time_share(m: Market) -> DataFrame:
     """Distinct orders per punctuality label, with percent of all orders (2 decimals)."""
-    facts = delivery_facts(m)
-    total = facts.select(F.countDistinct("order_id")).scalar()
-    per = facts.groupBy("est_to_deliver").agg(F.countDistinct("order_id").alias("n_orders"))
-    return per.select("est_to_deliver", "n_orders", pct("n_orders", total, 2).alias("pct"))
+    per = delivery_facts(m).groupBy("est_to_deliver").agg(F.countDistinct("order_id").alias("n_orders"))
+    # Every order has one label, so the labels add up to all orders.
+    return per.select("est_to_deliver", "n_orders", share_of_total("n_orders", (), 2).alias("pct"))
 
 
 def lateness_bands(m: Market) -> DataFrame:
     """Late orders per band of days missed, with percent of distinct late orders (2 decimals)."""
     late = delivery_facts(m).where(F.col("est_to_deliver") == LATE)
-    total = late.select(F.countDistinct("order_id")).scalar()
     per = late.groupBy("est_to_deliver_detail").agg(F.countDistinct("order_id").alias("n_orders"))
-    return per.select("est_to_deliver_detail", "n_orders", pct("n_orders", total, 2).alias("pct"))
+    return per.select("est_to_deliver_detail", "n_orders", share_of_total("n_orders", (), 2).alias("pct"))
 
 
 def score_by_punctuality(m: Market) -> DataFrame:
@@ -141,7 +140,7 @@ def seller_lateness(m: Market) -> DataFrame:
 def worst_sellers(m: Market, overall: int = 20, qualified: int = 10) -> DataFrame:
     """Sellers with the highest late hand-over share, overall and among sellers with at least
     the mean order count."""
-    sellers = seller_lateness(m)
+    sellers = cut_lineage(seller_lateness(m))
     order = [F.desc("late_pct"), F.desc("n_orders"), F.asc("seller_id")]
     big = sellers.where(F.col("n_orders") >= sellers.select(F.avg("n_orders")).scalar())
     a = top_n_per_group(sellers, [], order, overall).withColumn("list", F.lit("overall"))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from feira.functions.calendar import days_between
 from feira.plans.commerce import delivered_orders, distinct_orders
+from feira.sources.files import geojson_lookup
 from feira.sources.tables import Market
 
 # Bounds of the country's territory used to discard misplaced points.
@@ -55,6 +56,18 @@ def state_review_summary(m: Market) -> DataFrame:
     return per.join(points, "customer_state", "left").select("customer_state", "n_reviews", "mean_score", "lat", "lng")
 
 
+def state_review_map(m: Market, map_path: str) -> DataFrame:
+    """Review count and mean score per buyer state with the state's region id, for a choropleth.
+
+    ``map_path`` is a GeoJSON file whose features name their state (``sigla``) and region (``id``).
+    """
+    regions = geojson_lookup(m.spark, map_path, "sigla", "id").select(
+        F.col("key").alias("customer_state"), F.col("feature_id").cast("bigint").alias("region_id"))
+    per = located_reviews(m).groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg(F.col("review_score").cast("double")).alias("mean_score"))
+    return per.join(regions, "customer_state", "left").select("customer_state", "region_id", "n_reviews", "mean_score")
+
+
 def review_density(m: Market, cell: float = 1.0) -> DataFrame:
     """Review count and score-weighted density per map cell of ``cell`` degrees."""
     size = F.lit(Decimal(str(cell)))

@@ -19,8 +19,6 @@ from feira.plans.commerce import distinct_orders
 from feira.sources.tables import Market
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-# Largest number of distinct values an indicator encoding will expand into columns.
-MAX_INDICATORS = 10_000
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -125,20 +123,14 @@ def top_correlations(df: DataFrame, label: str, n: int = 10, sign: str = "positi
 def one_hot(df: DataFrame, key: str, column: str, dummy_na: bool = True) -> DataFrame:
     """Long-form indicators ``column=value`` (plus ``column=null``) per row of ``df``.
 
-    The distinct values are fetched once (as a string indexer does) and guarded by
-    ``MAX_INDICATORS``; every row then expands against that fixed list without a join.
+    The distinct values are one array, which every row expands against without a join.
     """
-    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct()
-              .limit(MAX_INDICATORS + 1).collect()]
-    if len(values) > MAX_INDICATORS:
-        raise ValueError(f"{column} has more than {MAX_INDICATORS} distinct values")
-    values.sort()
-    c = F.col(column)
-    entries = [F.struct(F.lit(f"{column}={v}").alias("feature"), (c == F.lit(v)).alias("hit")) for v in values]
+    values = df.select(F.sort_array(F.collect_set(column))).scalar()
     if dummy_na:
-        entries.append(F.struct(F.lit(f"{column}=null").alias("feature"), c.isNull().alias("hit")))
-    out = df.select(key, F.explode(F.array(*entries)).alias("r"))
-    return out.select(key, "r.feature", F.coalesce(F.col("r.hit"), F.lit(False)).cast("int").alias("value"))
+        values = F.concat(values, F.array(F.lit(None).cast("string")))
+    out = df.select(key, F.col(column).alias("__own"), F.explode(values).alias("__value"))
+    return out.select(key, F.concat(F.lit(f"{column}="), F.coalesce("__value", F.lit("null"))).alias("feature"),
+                      F.col("__own").eqNullSafe(F.col("__value")).cast("int").alias("value"))
 
 
 PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")

@@ -74,51 +74,40 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict, parti
                            numPartitions=partitions, properties=properties)
 
 
-# Largest magnitude a 32-bit float holds.
-_FLOAT_MAX = 3.4028234663852886e38
+def read_csv_narrowed(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read a header CSV with each column in the smallest type that keeps all of its values.
 
-
-def read_csv_narrowed(spark: SparkSession, path: str, sample_rows: int = 50, **options) -> DataFrame:
-    """Read a header CSV whose types are guessed from its first ``sample_rows`` rows and
-    stored in 32 bits: whole numbers as ``int``, other numbers as ``float``, the rest as text.
-
-    The guess costs one small aggregation over the prefix; one aggregation over the whole
-    file then confirms that every value fits its narrowed type. When any does not (a later
-    text value, an integer beyond 32 bits, a float beyond its range) the file is read again
-    with Spark's own inference over all rows, which keeps 64-bit types.
+    One aggregation over the file tries 32-bit and 64-bit whole numbers, then 32-bit and 64-bit
+    floats; a column with any other value, or without values, stays text. A type counts only if
+    every value comes back unchanged, so the result does not depend on the order of the rows.
     """
     opts = {**CSV_OPTIONS, "nullValue": _UNQUOTED_EMPTY, "emptyValue": "", **options}
     raw = spark.read.options(**opts).option("inferSchema", "false").csv(path)
-    cols = raw.columns
-    probes = []
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`")
-        probes += [F.count(v).alias(f"n{i}"), F.count(v.try_cast("bigint")).alias(f"i{i}"),
-                   F.count(v.try_cast("double")).alias(f"d{i}")]
-    head = raw.limit(sample_rows).agg(*probes).first()
-    kinds = {}
-    for i, c in enumerate(cols):
-        n = head[f"n{i}"]
-        kinds[c] = "int" if n and head[f"i{i}"] == n else "float" if n and head[f"d{i}"] == n else "string"
     checks = []
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`")
-        if kinds[c] == "int":
-            checks.append(F.count_if(v.isNotNull() & v.try_cast("int").isNull()).alias(f"bad{i}"))
-        elif kinds[c] == "float":
-            d = v.try_cast("double")
-            checks.append(F.count_if(v.isNotNull() & (d.isNull() | (F.abs(d) > F.lit(_FLOAT_MAX))
-                                                      & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))))
-                          .alias(f"bad{i}"))
-    if checks and any(raw.agg(*checks).first()):
-        return spark.read.options(**opts).option("inferSchema", "true").csv(path)
-    return raw.select(*[F.col(f"`{c}`").cast(kinds[c]).alias(c) for c in cols])
-
-
-def geojson_lookup(spark: SparkSession, path: str, key_property: str, id_field: str = "id") -> DataFrame:
+    for i, name in enumerate(raw.columns):
+        v = F.col(f"`{name}`")
+        number = v.try_cast("double")
+        whole = v.rlike(r"^[+-]?[0-9]+$")
+        # A 32-bit float keeps a value if its shortest decimal form is still the same number.
+        fits = {"int": whole & v.try_cast("int").isNotNull(), "bigint": whole & v.try_cast("bigint").isNotNull(),
+                "float": number.cast("float").cast("string").cast("double").eqNullSafe(number) & number.isNotNull(),
+                "double": number.isNotNull()}
+        checks += [F.bool_and(F.when(v.isNotNull(), ok)).alias(f"{kind}{i}") for kind, ok in fits.items()]
+    kept = raw.agg(*checks).first()
+    kinds = [next((k for k in ("int", "bigint", "float", "double") if kept[f"{k}{i}"]), "string")
+             for i in range(len(raw.columns))]
+    return raw.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in zip(raw.columns, kinds)])
+
+
+def geojson_lookup(spark: SparkSession, path: str, key_property: str, id_property: str | None = None) -> DataFrame:
     """``(key, feature_id)`` pairs of a GeoJSON feature collection, keyed by one property of
-    each feature (e.g. a state code), for joining map regions onto a table."""
-    doc = spark.read.option("multiLine", "true").json(path)
-    features = doc.select(F.explode("features").alias("f"))
-    return features.select(F.col(f"f.properties.{key_property}").cast("string").alias("key"),
-                           F.col(f"f.{id_field}").cast("string").alias("feature_id"))
+    each feature (e.g. a state code), for joining map regions onto a table.
+
+    The id is the feature's own or, if named, one of its properties. The last feature of a key counts.
+    """
+    schema = "features array<struct<id: string, properties: map<string, string>>>"
+    doc = spark.read.schema(schema).option("multiLine", "true").json(path)
+    found = F.col(f"f.properties.{id_property}") if id_property else F.col("f.id")
+    features = doc.select(F.posexplode("features").alias("position", "f"))
+    keyed = features.select(F.col(f"f.properties.{key_property}").alias("key"), "position", found.alias("feature_id"))
+    return keyed.groupBy("key").agg(F.max_by("feature_id", "position").alias("feature_id"))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feira.plans.commerce import enrich_orders
-from feira.plans.review_text import clean_reviews
-from feira.sources.tables import SCHEMAS
+from feira.plans.review_text import MESSAGE, clean_reviews
+from feira.plans.sentiment import TEXT, sentiment_columns, sentiment_model
+from feira.session import shared_dir
+from feira.sources.tables import SCHEMAS, table_path
 from feira.streaming.batches import earlier_batches, latest_per_key, latest_rows, write_batch
 
 
@@ -98,3 +103,52 @@ def daily_review_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     days = latest_per_key(spark, table_dir, ["review_date"])
     return days.select("review_date", "n_reviews", "n_with_message",
                        (F.col("score_sum") / F.col("n_reviews")).alias("mean_score"))
+
+
+def score_reviews_stream(spark: SparkSession, model: PipelineModel, source_dir: str, table_dir: str,
+                         checkpoint_dir: str, max_files_per_trigger: int | None = 1, available_now: bool = True,
+                         interval: str | None = None) -> StreamingQuery:
+    """Score review messages with a fitted sentiment model as files land, and append each row
+    exactly once (file sink with a commit log in the checkpoint)."""
+    reviews = _source(spark, "order_reviews", source_dir, max_files_per_trigger).where(F.col(MESSAGE).isNotNull())
+    rows = reviews.select("review_id", "order_id", "review_score", F.col(MESSAGE).alias(TEXT))
+    out = model.transform(rows).select("review_id", "order_id", "review_score", *sentiment_columns())
+    writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+              .option("path", table_dir).outputMode("append"))
+    return _trigger(writer, available_now, interval).start()
+
+
+# ---------------------------------------------------------------- entries
+
+def _stored_table(spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]) -> str:
+    """Stream a stored table, file by file, into a new folder; return that folder.
+
+    The pattern covers tables stored as one file and as a folder of files. The job is started
+    a second time to pick up files that landed during the first run.
+    """
+    root = shared_dir(spark, f"stream-{table}-{uuid.uuid4().hex}")
+    for _ in range(2):
+        start(spark, f"{table_path(data_dir, table)}*", f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return f"{root}/table"
+
+
+def enrich_orders_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enriched_orders(spark, _stored_table(spark, data_dir, "shop_orders", enrich_orders_stream))
+
+
+def clean_reviews_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaned_reviews(spark, _stored_table(spark, data_dir, "order_reviews", clean_reviews_stream))
+
+
+def daily_review_scores_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_review_scores(spark, _stored_table(spark, data_dir, "order_reviews", daily_review_scores_stream))
+
+
+def score_reviews_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all stored reviews, by the model trained before the stream starts."""
+    model = sentiment_model(spark, data_dir)
+
+    def start(session: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+        return score_reviews_stream(session, model, source_dir, table_dir, checkpoint_dir)
+
+    return spark.read.parquet(_stored_table(spark, data_dir, "order_reviews", start))

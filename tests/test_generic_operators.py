@@ -20,22 +20,21 @@ def _write(path, text):
     return str(path)
 
 
-def test_narrowed_csv_types_from_prefix(spark, tmp_path):
-    path = _write(tmp_path / "t.csv", "id,price,name,empty\n1,2.5,a,\n2,3,b,\n3,,\"c, d\",\n")
-    df = read_csv_narrowed(spark, path, sample_rows=2)
-    assert [(f.name, f.dataType) for f in df.schema.fields] == [
-        ("id", T.IntegerType()), ("price", T.FloatType()), ("name", T.StringType()), ("empty", T.StringType())]
-    assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, 2.5, "a", None), (2, 3.0, "b", None),
-                                                            (3, None, "c, d", None)]
-
-
-def test_narrowed_csv_falls_back_when_later_rows_do_not_fit(spark, tmp_path):
-    # The third row holds an integer beyond 32 bits, the fourth text in a numeric column.
-    path = _write(tmp_path / "t.csv", "id,code\n1,10\n2,11\n3000000000,12\n4,x\n")
-    df = read_csv_narrowed(spark, path, sample_rows=2)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    assert types == {"id": T.LongType(), "code": T.StringType()}
-    assert df.count() == 4
+def test_narrowed_csv_keeps_every_value(spark, tmp_path):
+    # "late" starts with empty fields, "exact" needs more digits than a 32-bit float holds.
+    path = _write(tmp_path / "t.csv", "id,price,name,empty,late,exact,big,code\n1,2.5,a,,,1234567.89,1,1\n"
+                                      "2,3,b,,,1,3000000000,2\n3,,\"c, d\",,7,2,3,x\n")
+    df = read_csv_narrowed(spark, path)
+    assert [t for _, t in df.dtypes] == ["int", "float", "string", "string", "int", "double", "bigint", "string"]
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [
+        (1, 2.5, "a", None, None, 1234567.89, 1, "1"), (2, 3.0, "b", None, None, 1.0, 3000000000, "2"),
+        (3, None, "c, d", None, 7, 2.0, 3, "x")]
+
+
+def test_geojson_ids_from_properties_with_the_last_feature_counting(spark, tmp_path):
+    features = [{"type": "Feature", "properties": {"sigla": s, "id": i}} for i, s in enumerate(("SP", "RJ", "SP"))]
+    path = _write(tmp_path / "map.geojson", json.dumps({"type": "FeatureCollection", "features": features}))
+    assert sorted(map(tuple, geojson_lookup(spark, path, "sigla", "id").collect())) == [("RJ", "1"), ("SP", "2")]
 
 
 def test_geojson_lookup(spark, tmp_path):

@@ -82,7 +82,7 @@ def test_sequence_number_splits_hot_groups_exactly(spark):
     rows = [("hot", i * 7 % 101, f"o{i:03d}") for i in range(101)] + [("cold", i, f"c{i}") for i in range(5)]
     df = spark.createDataFrame(rows, "k string, ts int, id string")
     plain = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("ts", "id")))
-    split = sequence_number(df, ["k"], ["ts", "id"], "seq", hot_rows=10)
+    split = sequence_number(df, ["k"], ["ts", "id"], "seq", slices=9)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
 
 
@@ -90,7 +90,7 @@ def test_running_sums_in_slices_equal_one_window(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(50)], "k int, v int")
     w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     plain = df.withColumn("cum_v", F.sum("v").over(w))
-    sliced = running_sums(df, ["k"], ["v"], slice_rows=7)
+    sliced = running_sums(df, ["k"], ["v"], slices=7)
     assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, plain.collect()))
 
 
