@@ -134,8 +134,8 @@ def vocabularies(prepared: DataFrame, s: SentimentSettings, fold_col: str | None
     result = {}
     for k in targets:
         entries = sorted(found.get(k, []))
-        if not entries:
-            raise ValueError("no term meets the document-frequency bounds")
+        # Without eligible terms, one that no text holds leaves the classifier its intercept alone.
+        entries = entries or [(1, "", 0, 0)]
         result[None if k == -1 else k] = ([t for _, t, _, _ in entries],
                                           [math.log((1.0 + n) / (1.0 + d)) + 1.0 for _, _, d, n in entries])
     return result
@@ -462,6 +462,24 @@ def score_external(model: PipelineModel, external: DataFrame) -> DataFrame:
     return model.transform(rows).select("category", "product_id", "review_offset", "score", *sentiment_columns())
 
 
+def external_sentiment_accuracy(model: PipelineModel, external: DataFrame, positive_from: int = 4) -> DataFrame:
+    """Per category, how well the model predicts whether a competitor review is positive. Each
+    distinct comment and true label counts once."""
+    rows = external.where("score IS NOT NULL AND comment IS NOT NULL").select(
+        "category", F.col("comment").alias(TEXT), (F.col("score") >= positive_from).cast("int").alias("label")).distinct()
+    counts = confusion_counts(model.transform(rows), by=("category",))
+    kept = ("category", "tp", "tn", "fn")
+    return threshold_metrics(counts, rounded=False, by=kept).select(
+        "category", F.col("n_rows").alias("n_reviews"), (F.col("tp") + F.col("fn")).alias("n_positive"),
+        F.col("tp").alias("true_positive"), F.col("tn").alias("true_negative"), "accuracy", "precision", "recall", "f1")
+
+
+def external_sentiment_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feira.plans.pages import external_reviews
+
+    return external_sentiment_accuracy(sentiment_model(spark, data_dir), external_reviews(Market(spark, data_dir)))
+
+
 def score_review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Market(spark, data_dir)
     return save_table(score_reviews(sentiment_model(spark, data_dir), m), "scored_reviews")

@@ -8,6 +8,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from feira.plans import sentiment, sentiment_eval
@@ -91,3 +92,11 @@ def test_saved_model_predicts_the_same_after_reload(spark, medium):
     n = labelled_corpus(Market(spark, medium).order_reviews, SentimentSettings()).count()
     assert both.count() == n
     assert both.where(F.col("prediction_before") != F.col("prediction_after")).count() == 0
+
+
+def test_too_few_documents_for_any_term_fit_an_intercept(spark):
+    s = SentimentSettings(min_df=50)
+    rows = spark.createDataFrame([(["bom"], 1), (["otimo"], 1), (["ruim"], 0)], "terms array<string>, label int")
+    params = {"regParam": 0.1, "elasticNetParam": 0.0, "weightCol": "unit_weight"}
+    model = PipelineModel(sentiment.fit_prepared(rows, s, params))
+    assert [r.prediction for r in sentiment.scored(model, rows).collect()] == [1, 1, 1]
