@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm.words import mix, ngram_hashes, word_hashes
+from feira.llm.words import ngram_hashes, word_hashes
 from feira.sources.tables import table_path
 
 PHRASE_WORDS = 13
 ANCHOR_WORDS = 5
 
-STRETCHES = "anchor long, id long, start long, phrases binary"
+STRETCHES = "anchor int, id long, start long, phrases binary"
 FACTORS = "id long, start long, words long"
 
 
@@ -50,13 +50,13 @@ def _stretches(batches: Iterator[pa.RecordBatch], phrase: int) -> Iterator[pa.Re
                     continue
                 anchors, phrases = _anchors(words, phrase), ngram_hashes(words, phrase)
                 starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-                parts.append((anchors[starts], np.full(len(starts), doc.as_py()), starts, np.diff(starts, append=len(anchors)),
-                              phrases.astype(np.uint32)))
+                parts.append((anchors[starts], np.full(len(starts), doc.as_py()), starts, np.diff(starts, append=len(anchors)), phrases))
             if parts:
                 anchors, docs, starts, counts, phrases = map(np.concatenate, zip(*parts))
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32) * 4
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32) * 8
                 blobs = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(phrases)])
-                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(docs, pa.int64()),
+                # Half of an anchor is enough to deal stretches out, as phrases are told apart by their own whole hashes.
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.astype(np.uint32).view(np.int32)), pa.array(docs, pa.int64()),
                                                   pa.array(starts, pa.int64()), blobs], names=["anchor", "id", "start", "phrases"])
 
 
@@ -71,10 +71,9 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         anchors, ids, starts = (batch.column(k).to_numpy() for k in range(3))
         blobs = batch.column(3)
-        offsets = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset:blobs.offset + len(blobs) + 1] // 4
-        phrases = np.frombuffer(blobs.buffers()[2], np.uint32)[offsets[0]:offsets[-1]]
+        offsets = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset:blobs.offset + len(blobs) + 1] // 8
+        keys = np.frombuffer(blobs.buffers()[2], np.uint64)[offsets[0]:offsets[-1]]
         row = np.repeat(np.arange(len(anchors)), np.diff(offsets))
-        keys = mix(anchors.view(np.uint64)[row] ^ (phrases.astype(np.uint64) << np.uint64(17))) + phrases
         if anchors[0] != open_anchor:
             seen_keys, seen_ids = seen_keys[:0], seen_ids[:0]
         every_key, every_id = np.concatenate([seen_keys, keys]), np.concatenate([seen_ids, ids[row]])

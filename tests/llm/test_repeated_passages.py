@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from feira.llm.repeated_passages import remove_repeated_passages
-from feira.llm.words import word_hashes
+from feira.llm.words import ngram_hashes, word_hashes
 
 
 def brute_force(rows, phrase):
@@ -61,3 +61,12 @@ def test_word_hashes_do_not_depend_on_blocks():
     assert len(word_hashes(long)) == 400_001
     assert set(word_hashes(long)) == {word_hashes(w)[0] for w in (b"w" * 700_000, b"ab", b"cd")}
     assert np.array_equal(word_hashes(b" a\x0bb "), np.concatenate([word_hashes(b"a"), word_hashes(b"b")]))
+
+
+def test_phrases_that_agree_in_half_their_hash_are_told_apart(spark, documents):
+    # Made-up words: both phrases begin with the run that anchors them, and the low 32 bits of their hashes are equal.
+    anchor = "w533 w1200 w102 w1367 w1891 "
+    texts = [anchor + "w1246 w1599 w1140 w310 w1138 w1075 w1777 w412", anchor + "w1309 w1881 w767 w1701 w952 w110 w1488 w874"]
+    one, other = (int(ngram_hashes(word_hashes(text.encode()), 13)[0]) for text in texts)
+    assert one != other and one % 2**32 == other % 2**32
+    assert [r.n_removed for r in remove_repeated_passages(documents(list(enumerate(texts)))).collect()] == [0, 0]
