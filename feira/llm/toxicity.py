@@ -26,8 +26,8 @@ WINDOW_WORDS = 60
 REJECT = 0.7
 FIT_ROWS = 3000             # texts of each label that the lexicon and the weights are fitted on
 LEAST_USE = 4               # a term must be used this often in toxic texts,
-LEAST_SHARE = 0.01          # and in this share of them
-LEAST_RATIO = 20.0          # and be this much more frequent there than in others
+LEAST_RATIO = 20.0          # be this much more frequent there than in others,
+MOST_CHANCE = 1e-4          # and be spread like that by chance with at most this probability
 REPORTING = frozenset("said says wrote called quote quoted dijo llamó dit écrit sagte schrieb".split())
 QUOTED = re.compile(r"""["“„«][^"“”„«»\n]{1,120}["“”»]""")
 CACHED_WORDS = 1_000_000
@@ -149,16 +149,23 @@ def _densest(hits: list[tuple[int, float]]) -> float:
     return best
 
 
+def _chance(use: int, clean: int, toxic_texts: int, clean_texts: int) -> float:
+    """Chernoff's bound on the probability that a word which both kinds of text use alike falls at least as often on toxic ones."""
+    evenly = (use + clean) / (toxic_texts + clean_texts)
+    surprise = sum(n * np.log(n / (evenly * texts)) for n, texts in ((use, toxic_texts), (clean, clean_texts)) if n)
+    return float(np.exp(-surprise)) if use > evenly * toxic_texts else 1.0
+
+
 def learn_lexicon(texts: list[str], toxic: np.ndarray) -> TermTrie:
     """Terms that toxic texts use much more than others, weighted by their log ratio.
 
     A term's use is the number of texts that have it, or of different words before it if those are
     fewer, so that copies of one text and repetition within a text count once. Quoted passages don't count.
+    Rare terms are learned as well, if their use is too one-sided for chance.
     """
     texts = [QUOTED.sub(" ", text.lower()) for text in texts]
     number = Counter(w for text, label in zip(texts, toxic) if label for w in set(WORD.findall(text)))
-    least = max(LEAST_USE, LEAST_SHARE * toxic.sum())
-    number = {w: n for w, n in number.items() if n >= least and len(w) > 2}
+    number = {w: n for w, n in number.items() if n >= LEAST_USE and len(w) > 2}
     before, clean = defaultdict(set), Counter()
     for text, label in zip(texts, toxic):
         words = WORD.findall(text)
@@ -173,7 +180,7 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray) -> TermTrie:
     for word, n in number.items():
         use = min(n, len(before[word]))
         ratio = (use / shares[1]) / ((clean[word] + 0.1) / shares[0])
-        if use >= least and ratio >= LEAST_RATIO:
+        if use >= LEAST_USE and ratio >= LEAST_RATIO and _chance(use, clean[word], shares[1], shares[0]) <= MOST_CHANCE:
             terms[word] = float(np.log(ratio))
     trie = TermTrie(terms)
     known = {w for text, label in zip(texts, toxic) if not label

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feira.llm.toxicity import TermTrie, draw_training_rows, fit_toxicity, score_toxicity
+from feira.llm.toxicity import TermTrie, draw_training_rows, fit_toxicity, learn_lexicon, score_toxicity
 
 TERMS = ["blorf", "snarkel", "wuggish", "dripnose"]
 
@@ -61,6 +62,18 @@ def test_held_out_texts_misspellings_and_quotations(spark, documents, corpus):
     assert model.score('he wrote "you snarkel" in the log') < 0.7
 
 
+def test_rare_terms_are_learned_and_chance_words_are_not():
+    rng = random.Random(3)
+    plain = ["".join(rng.choice("aeioulmnrst") for _ in range(8)) for _ in range(5000)]
+    texts = [[rng.choice(plain) for _ in range(6)] for _ in range(4000)]
+    for i in range(2000):
+        texts[i].insert(3, "blorf")
+    for i in range(15):
+        texts[i].insert(1, "snarkel")
+    trie = learn_lexicon([" ".join(words) for words in texts], np.arange(4000) < 2000)
+    assert set(trie.terms) == {"blorf", "snarkel"}
+
+
 def test_odd_rows(spark, documents, corpus):
     rows, labels = corpus
     docs = documents([(1, None), (2, ""), (2, ""), (None, "blorf snarkel"), (3, "word " * 90_000)])
