@@ -1,9 +1,8 @@
-"""Remove passages that an earlier document already has, by parsing documents against a reference index.
+"""Remove passages that an earlier document already has, by looking its phrases up in a reference index.
 
 All documents together are the reference. A phrase is a run of 13 words, and the index tells for
-each phrase the smallest document id that has it. Relative to that index a document is parsed from left to
-right into factors, the longest runs whose phrases all occur in earlier documents. Phrases that
-straddle two factors are looked up like all others, so a factor never ends too early.
+each phrase the smallest document id that has it. Every phrase of a document is looked up, and
+neighbouring ones that occur in earlier documents are joined into factors, the runs to remove.
 
 The index is dealt out by anchors: the smallest hash among the short word runs in a phrase. Equal
 phrases have equal anchors, and neighbouring phrases mostly share theirs, so one row carries a
