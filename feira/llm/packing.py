@@ -30,6 +30,7 @@ END_OF_DOCUMENT = 1
 POOL_SEQUENCES = 64     # remainders worth this many sequences are gathered before half of them are packed
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}       # not in the vocabulary's file
 # How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,7 +42,7 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
     """A byte-pair encoding from a file of base64 tokens and ranks."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> list[int]:
@@ -130,7 +131,7 @@ def _pack(batches: Iterator[pa.RecordBatch], vocabulary: str, size: int) -> Iter
     packer = _Packer(size, TaskContext.get().partitionId() << 36)
     for batch in batches:
         for doc, text in zip(batch.column(0), batch.column(1)):
-            ids = tokenizer.encode_ordinary(text.as_py() or "")
+            ids = tokenizer.encode(text.as_py() or "", allowed_special="all")
             packer.add(doc.as_py(), np.array([*ids, END_OF_DOCUMENT], "<u4"))
             if len(packer.rows) >= 1000:
                 yield packer.drain()
@@ -145,7 +146,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
     ``start`` is the piece's place in its document, ``offset`` that in its sequence, ``doc_tokens`` the document's length.
     Each document ends with an end token, so null and empty texts have one token. Every sequence has ``size`` tokens but for
     the last ones of a task, whose lengths are powers of two. ``vocabulary`` is a file that every
-    executor can read. Strings that look like special tokens are ordinary text. Repeated rows are packed each by itself; an empty table gives no rows.
+    executor can read. ``<|endoftext|>`` in a text is one special token. Repeated rows are packed each by itself; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return texts.mapInArrow(lambda b: _pack(b, vocabulary, size), PIECES).withColumnRenamed("doc_id", id_col)

@@ -24,12 +24,11 @@ def test_closest_fill_equals_all_subsets(lengths, capacity):
 
 def test_pieces_rebuild_every_document(spark, documents):
     rng = random.Random(1)
-    texts = [None, "", " \n\t ", "<|endoftext|> it's", "ß é 漢字 🙂" * 40, "a" * 3000]
+    texts = [None, "", " \n\t ", "<|endoftext|> it's", "a  <|endoftext|><|endoftext|>\n b <|endoftext", "ß é 漢字 🙂" * 40, "a" * 3000]
     texts += [" ".join(rng.choice(("the", "Haus", "niño", "42", "x,y")) for _ in range(rng.randint(1, 4000))) for _ in range(60)]
     docs = documents(list(enumerate(texts))).repartition(3)
     rows = pack_documents(docs, os.path.join(FOLDER, VOCABULARY)).collect()
     reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     documents_, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         ids = np.frombuffer(r.ids, "<u4")
