@@ -27,7 +27,7 @@ MOST_WORDS = 3
 PHRASES_PER_LANGUAGE = 2000
 CONTAINED_PERCENT = 50      # a phrase is dropped if a longer one has at least this share of its uses
 
-SHARD_BYTES = 1 << 23       # text that a task mines at once
+SHARD_BYTES = 1 << 22       # text that a task mines at once
 BUCKET_BYTES = 1 << 22      # text per bucket of hashes, which bounds what a task merges at once
 HASH_BITS, FILTER_BITS = 48, 28
 LEAST_BUCKET_BITS, MOST_BUCKET_BITS = 8, 25
@@ -175,18 +175,20 @@ def _count(batches: Iterator[pa.RecordBatch], bitmap) -> Iterator[pa.RecordBatch
     for shard in _shards(batches):
         for lang, text in shard.items():
             phrases = _Phrases(lang, text)
-            langs, names, sizes, uses = [lang], [None], [0], [len(phrases.starts)]
+            yield _counted(lang, [None], 0, [len(phrases.starts)])
             for n, (firsts, hashes) in enumerate(zip(phrases.firsts, phrases.hashes), 1):
                 place = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 passing = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
                 _, first, counts = np.unique(hashes[passing], return_index=True, return_counts=True)
-                names += [phrases.words(k, n) for k in firsts[passing[first]].tolist()]
-                uses += counts.tolist()
-                sizes += [n] * len(counts)
-            langs *= len(names)
-            for at in range(0, len(names), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 100_000], f.type) for c, f in zip((langs, names, sizes, uses), _COUNTED)],
-                                                 schema=_COUNTED)
+                words = firsts[passing[first]]
+                for at in range(0, len(words), 50_000):
+                    names = [phrases.words(k, n) for k in words[at:at + 50_000].tolist()]
+                    yield _counted(lang, names, n, counts[at:at + 50_000])
+
+
+def _counted(lang: str, names: list[str | None], n: int, uses) -> pa.RecordBatch:
+    columns = ([lang] * len(names), names, [n] * len(names), uses)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _COUNTED)], schema=_COUNTED)
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_USES) -> DataFrame:

@@ -166,9 +166,9 @@ def etl_load_marketplace(m: Market, database: str = "feira") -> DataFrame:
                                           "rows_quarantined bigint")
 
 
-def consolidate_items(order_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+def order_lines(order_items: DataFrame) -> DataFrame:
     """Order lines with a quantity (repeated units of one order collapsed), scaled freight
-    and order totals, plus a dense integer key per order.
+    and order totals.
 
     Every step is an aggregation that combines map-side: units per line, then line
     totals per order joined back on the order id, so even an order holding a large share
@@ -181,18 +181,21 @@ def consolidate_items(order_items: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("line_freight", (F.col("freight_value") * F.col("quantity")).cast("decimal(22,2)"))
     totals = lines.groupBy("order_id").agg(
         F.sum(F.col("line_price") + F.col("line_freight")).cast("decimal(22,2)").alias("order_total"))
-    lines = lines.join(totals, "order_id", "left")
-    ids = items.select("order_id").distinct().withColumn("__one", F.lit(1))
-    key_map = running_sums(ids, ["order_id"], ["__one"], prefix="key").select(
+    return lines.join(totals, "order_id", "left")
+
+
+def order_keys(order_items: DataFrame) -> DataFrame:
+    """A dense integer key per order."""
+    ids = order_items.select("order_id").distinct().withColumn("__one", F.lit(1))
+    return running_sums(ids, ["order_id"], ["__one"], prefix="key").select(
         "order_id", F.col("key__one").cast("bigint").alias("order_key"))
-    return lines, key_map
 
 
 def consolidate_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order-key map and the consolidated lines as tables; return the lines."""
-    lines, key_map = consolidate_items(Market(spark, data_dir).order_items)
-    keys = save_table(key_map, "order_keys")
-    out = lines.join(keys, "order_id", "inner").select(
+    items = Market(spark, data_dir).order_items
+    keys = save_table(order_keys(items), "order_keys")
+    out = order_lines(items).join(keys, "order_id", "inner").select(
         "order_id", "order_key", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value",
         "quantity", "line_price", "line_freight", "order_total")
     return save_table(out, "order_lines")

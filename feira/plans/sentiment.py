@@ -1,441 +1,35 @@
-"""Sentiment models of review text: preparation, TF-IDF, classifier search, evaluation,
-persistence and scoring.
-
-The fitted model is one ``PipelineModel``:
-
-1. ``SQLTransformer`` -- cleaning, stop words, rule-table stemming and term extraction,
-   all as one SQL expression (so the saved model carries its preparation);
-2. ``CountVectorizerModel`` -- the vocabulary, fitted on training rows only;
-3. ``ElementwiseProduct`` -- smoothed inverse document frequency ln((1+N)/(1+df)) + 1;
-4. ``Normalizer`` -- Euclidean length 1 per document;
-5. the classifier (logistic regression by default).
-"""
+"""Scoring of own and competitor reviews with the published sentiment model, and their comparison by category."""
 
 from __future__ import annotations
 
-import hashlib
-import math
-import random
-import time
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from feira.functions.text import clean_text_sql, terms_sql, tokens_sql
-from feira.operators.classification import (binary_report, confusion_counts, exact_auc, threshold_metrics)
-from feira.operators.sequence import sequence_number
-from feira.operators.stemming import load_rules, stem_tokens_sql
-from feira.plans.review_text import MESSAGE, label_reviews, split_column
-from feira.session import cut_lineage, warehouse_dir
-from feira.sources.catalog import save_table
-from feira.sources.tables import Market, table_path
-
-TEXT = "text"
-# Convergence tolerance of the fits that only rank classifier settings.
-SEARCH_TOL = 1e-4
-
-
-@dataclass(frozen=True)
-class SentimentSettings:
-    """Settings of the sentiment model and its evaluation."""
-    max_features: int = 300
-    min_df: int = 7
-    max_df: float = 0.8
-    positive_from: int = 4
-    test_size: float = 0.2
-    seed: int = 42
-    folds: int = 5
-    search_draws: int = 4
-    parallelism: int = 6
-
-
-@dataclass
-class TrainedSentiment:
-    model: PipelineModel
-    settings: SentimentSettings
-    params: dict
-    metrics: list
-
-
-# ---------------------------------------------------------------- corpus
-
-def labelled_corpus(order_reviews: DataFrame, s: SentimentSettings) -> DataFrame:
-    """Distinct (message, label) documents with their train/test split."""
-    docs = label_reviews(order_reviews, s.positive_from)
-    return docs.select(F.col(MESSAGE).alias(TEXT), "label", split_column(s.test_size, s.seed).alias("split"))
-
-
-def with_folds(train: DataFrame, s: SentimentSettings) -> DataFrame:
-    """Stratified folds: rows of each label are ordered by a seeded hash and dealt out
-    round-robin, so every fold's share of label 1 is within one row of the overall share."""
-    keyed = train.withColumn("__h", F.xxhash64(F.lit(s.seed + 1), F.col(TEXT), F.col("label")))
-    numbered = sequence_number(keyed, ["label"], ["__h", TEXT], "__i")
-    return numbered.withColumn("fold", F.pmod(F.col("__i") - 1, F.lit(s.folds)).cast("int")).drop("__h", "__i")
-
-
-# ---------------------------------------------------------------- pipeline pieces
-
-def preparation_stage(stem_rules: DataFrame) -> SQLTransformer:
-    rules = load_rules(stem_rules)
-    terms = terms_sql(stem_tokens_sql(tokens_sql(clean_text_sql(f"`{TEXT}`")), rules))
-    return SQLTransformer(statement=f"SELECT *, {terms} AS terms FROM __THIS__")
-
-
-def vocabularies(prepared: DataFrame, s: SentimentSettings, fold_col: str | None = None,
-                 folds: int | None = None) -> dict:
-    """Vocabulary and smoothed IDF weights, for all rows or for each fold's complement.
-
-    One aggregation gives, per fold and term, the documents containing it and its total
-    count; a fold's training part is every other fold, so each (fold, term) row is
-    credited to the other folds' targets and summed again. Eligible terms
-    (min_df <= df <= max_df * N) are ranked by count, ties by term, and the first
-    ``max_features`` kept per target: at most targets x max_features rows reach the driver.
-    """
-    group = F.col(fold_col) if fold_col else F.lit(0)
-    docs = prepared.select(group.alias("__g"), "terms")
-    n_docs = {r["__g"]: r["count"] for r in docs.groupBy("__g").count().collect()}
-    marks = (docs.select("__g", F.explode(F.array_distinct("terms")).alias("term"),
-                         F.lit(1).alias("df"), F.lit(0).alias("tf"))
-             .unionByName(docs.select("__g", F.explode("terms").alias("term"), F.lit(0).alias("df"),
-                                      F.lit(1).alias("tf"))))
-    stats = marks.groupBy("__g", "term").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
-    if fold_col:
-        targets = list(range(folds))
-        credited = stats.select(F.explode(F.filter(F.array(*[F.lit(k) for k in targets]),
-                                                   lambda k: k != F.col("__g"))).alias("target"), "term", "df", "tf")
-        stats = credited.groupBy("target", "term").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
-        n_of = {k: sum(v for g, v in n_docs.items() if g != k) for k in targets}
-    else:
-        targets = [-1]
-        stats = stats.select(F.lit(-1).alias("target"), "term", "df", "tf")
-        n_of = {-1: sum(n_docs.values())}
-    pairs = []
-    for k, v in n_of.items():
-        pairs += [F.lit(k), F.lit(v)]
-    n = F.element_at(F.create_map(*pairs), F.col("target"))
-    eligible = stats.where((F.col("df") >= s.min_df) & (F.col("df") <= F.lit(s.max_df) * n)).withColumn("n", n)
-    from feira.operators.relational import top_n_per_group
-
-    top = top_n_per_group(eligible, ["target"], [F.desc("tf"), F.asc("term")], s.max_features)
-    found = {}
-    for r in top.collect():
-        found.setdefault(r["target"], []).append((r["rank"], r["term"], r["df"], r["n"]))
-    result = {}
-    for k in targets:
-        entries = sorted(found.get(k, []))
-        # Without eligible terms, one that no text holds leaves the classifier its intercept alone.
-        entries = entries or [(1, "", 0, 0)]
-        result[None if k == -1 else k] = ([t for _, t, _, _ in entries],
-                                          [math.log((1.0 + n) / (1.0 + d)) + 1.0 for _, _, d, n in entries])
-    return result
-
-
-def vectorizer_stages(vocabulary: list[str], idf: list[float]) -> list:
-    """Term counts over a fixed vocabulary, IDF scaling and Euclidean normalisation."""
-    return [CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="tf"),
-            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="tfidf"),
-            Normalizer(p=2.0, inputCol="tfidf", outputCol="features")]
-
-
-def fit_vectorizer(prepared: DataFrame, s: SentimentSettings) -> list:
-    """Fit vocabulary and smoothed IDF on ``prepared`` (training rows) and return the stages."""
-    vocab, idf = vocabularies(prepared, s)[None]
-    return vectorizer_stages(vocab, idf)
-
-
-# Training rows per partition of the cached feature table: iterative fits run one Spark
-# job per iteration, so small inputs should not be spread over many tiny tasks.
-ROWS_PER_PARTITION = 100_000
-
-
-def _balanced_weights(df: DataFrame) -> DataFrame:
-    """Add balanced class weights n / (2 n_class) and unit weights, on compactly
-    partitioned rows sized to the data."""
-    counts = {r["label"]: r["count"] for r in df.groupBy("label").count().collect()}
-    total = sum(counts.values())
-    w = {k: total / (2.0 * v) for k, v in counts.items()}
-    parts = max(1, math.ceil(total / ROWS_PER_PARTITION))
-    out = df.withColumn("balanced_weight", F.when(F.col("label") == 1, F.lit(w.get(1, 1.0)))
-                        .otherwise(F.lit(w.get(0, 1.0)))).withColumn("unit_weight", F.lit(1.0))
-    return out.repartition(parts)
-
-
-def search_space(n_rows: int, s: SentimentSettings) -> list[dict]:
-    """Classifier settings to compare: every penalty (L1, L2) and class weighting
-    (balanced, none), each with inverse strengths C drawn by a seeded random search
-    from 20 values between 0.1 and 10; C maps to regParam = 1 / (C n)."""
-    cs = [0.1 + i * (10.0 - 0.1) / 19 for i in range(20)]
-    rng = random.Random(s.seed)
-    per_combo = max(1, s.search_draws // 4)
-    picks = [(c, pen, cw) for pen in ("l1", "l2") for cw in ("balanced", None) for c in rng.sample(cs, per_combo)]
-    return [{"C": c, "regParam": 1.0 / (c * max(n_rows, 1)), "elasticNetParam": 1.0 if pen == "l1" else 0.0,
-             "weightCol": "balanced_weight" if cw else "unit_weight"} for c, pen, cw in picks]
-
-
-def logistic(params: dict) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="label", regParam=params["regParam"],
-                              elasticNetParam=params["elasticNetParam"], weightCol=params["weightCol"],
-                              standardization=False, maxIter=100)
-
-
-def fit_prepared(prepared: DataFrame, s: SentimentSettings, params: dict, classifier=None) -> list:
-    """Fit vectoriser and classifier on rows that already carry ``terms``; return the
-    fitted stages that follow the text preparation."""
-    stages = fit_vectorizer(prepared, s)
-    feats = _balanced_weights(PipelineModel(stages).transform(prepared)).cache()
-    est = classifier if classifier is not None else logistic(params)
-    model = est.fit(feats)
-    feats.unpersist()
-    return [*stages, model]
-
-
-def fit_pipeline(prep: SQLTransformer, train: DataFrame, s: SentimentSettings, params: dict,
-                 classifier=None) -> PipelineModel:
-    """Fit vectoriser and classifier on ``train`` (raw text rows) and return the whole model."""
-    prepared = cut_lineage(prep.transform(train))
-    return PipelineModel([prep, *fit_prepared(prepared, s, params, classifier)])
-
-
-def scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with ``prediction`` (0/1) and ``score`` (probability of class 1)."""
-    out = model.transform(rows)
-    return out.withColumn("score", vector_to_array("probability")[1]).withColumn(
-        "prediction", F.col("prediction").cast("int"))
-
-
-# ---------------------------------------------------------------- search and evaluation
-
-def search_classifier(prep: SQLTransformer, train: DataFrame,
-                      s: SentimentSettings) -> tuple[dict, DataFrame, DataFrame]:
-    """Five-fold search of the classifier settings on training rows.
-
-    Each fold gets its own vectoriser, fitted on the other folds, so the folds of the
-    winning setting are also its out-of-fold evaluation: every training row is scored
-    exactly once by a pipeline that never saw it. Returns the best setting (highest
-    mean fold AUC, earlier draw on a tie), those out-of-fold scores, and the stored
-    prepared training rows, from which the final model is fitted without preparing the
-    text again.
-    """
-    folded = with_folds(train, s)
-    prepared = cut_lineage(prep.transform(folded))
-    n = prepared.count()
-    space = search_space(n, s)
-    fit_parts, held_parts = {}, {}
-    vocab = vocabularies(prepared, s, "fold", s.folds)
-    for k in range(s.folds):
-        vec = PipelineModel(vectorizer_stages(*vocab[k]))
-        fit_parts[k] = _balanced_weights(vec.transform(prepared.where(F.col("fold") != k))).cache()
-        held_parts[k] = vec.transform(prepared.where(F.col("fold") == k)).cache()
-
-    def one(job):
-        d, k = job
-        est = logistic(space[d]).setTol(SEARCH_TOL)
-        model = est.fit(fit_parts[k])
-        out = model.transform(held_parts[k]).select(
-            "fold", "label", F.col("prediction").cast("int").alias("prediction"),
-            vector_to_array("probability")[1].alias("score"))
-        return d, k, exact_auc(out).select("auc").first()[0] or 0.0, model
-
-    jobs = [(d, k) for d in range(len(space)) for k in range(s.folds)]
-    with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
-        results = list(pool.map(one, jobs))
-    mean_auc = {d: sum(r[2] for r in results if r[0] == d) / s.folds for d in range(len(space))}
-    best = max(range(len(space)), key=lambda d: (mean_auc[d], -d))
-    oof = None
-    for d, k, _, model in results:
-        if d != best:
-            continue
-        part = model.transform(held_parts[k]).select(
-            "fold", "label", F.col("prediction").cast("int").alias("prediction"),
-            vector_to_array("probability")[1].alias("score"))
-        oof = part if oof is None else oof.unionByName(part)
-    return space[best], oof, prepared
-
-
-def out_of_fold(prep: SQLTransformer, folded: DataFrame, s: SentimentSettings, params: dict,
-                classifier_factory=None) -> DataFrame:
-    """Every training row scored once, by the pipeline fitted on the other folds.
-
-    The text is prepared once for all folds and stored; each fold then fits and scores
-    from the stored terms.
-    """
-    prepared = cut_lineage(prep.transform(folded))
-
-    def one(k: int) -> DataFrame:
-        clf = classifier_factory() if classifier_factory else None
-        model = PipelineModel(fit_prepared(prepared.where(F.col("fold") != k), s, params, clf))
-        return scored(model, prepared.where(F.col("fold") == k)).select("fold", "label", "prediction", "score")
-
-    with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
-        parts = list(pool.map(one, range(s.folds)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def fold_metrics(oof: DataFrame) -> DataFrame:
-    """Rows fold 1..k with per-fold metrics, and fold 0 with their means and the pooled AUC."""
-    oof = oof.cache()
-    per = threshold_metrics(confusion_counts(oof, by=("fold",)), rounded=False, by=("fold",))
-    per = per.withColumn("fold", (F.col("fold") + 1).cast("int")).cache()
-    auc = exact_auc(oof).select("auc").scalar()
-    mean = per.agg(F.sum("n_rows").alias("n_rows"), *[F.avg(c).alias(c) for c in ("accuracy", "precision", "recall", "f1")])
-    rows = (per.select("fold", "n_rows", "accuracy", "precision", "recall", "f1", F.lit(None).cast("double").alias("auc"))
-            .unionByName(mean.select(F.lit(0).alias("fold"), "n_rows", "accuracy", "precision", "recall", "f1",
-                                     auc.alias("auc"))))
-    return rows.select("fold", "n_rows", *[F.bround(c, 4).alias(c) for c in ("accuracy", "precision", "recall", "f1", "auc")])
-
-
-# ---------------------------------------------------------------- storage
-
-def models_dir(spark: SparkSession) -> str:
-    return warehouse_dir(spark).rstrip("/") + "/feira_models"
-
-
-def input_fingerprint(spark: SparkSession, paths: list[str], s: SentimentSettings) -> str:
-    """Hash of the training inputs' sizes and modification times and of the settings."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1(repr(s).encode())
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        h.update(f"{p}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}".encode())
-    return h.hexdigest()[:16]
-
-
-def save_model(spark: SparkSession, name: str, model: PipelineModel, params: dict) -> str:
-    """Save a model and its settings in a new folder below ``name``; return that folder.
-
-    The settings are written last and mark the folder as complete, so readers never meet a model in
-    the making, and several runs can save at once.
-    """
-    run = f"{models_dir(spark)}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-    model.write().save(f"{run}/model")
-    spark.createDataFrame([params]).coalesce(1).write.json(f"{run}/params")
-    return run
-
-
-def latest_model(spark: SparkSession, name: str) -> str | None:
-    """The folder of the newest complete model saved as ``name``."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{models_dir(spark)}/{name}/*/params/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    runs = sorted(f.getPath().getParent().getParent().toString() for f in found or [])
-    return runs[-1] if runs else None
-
-
-def metric_rows(spark: SparkSession, rows: list[dict], run_time) -> DataFrame:
-    """Metric-log rows stamped with the run date (yyyyMMdd) and the run time."""
-    schema = T.StructType([
-        T.StructField("anomesdia", T.StringType()), T.StructField("anomesdia_datetime", T.TimestampNTZType()),
-        T.StructField("model", T.StringType()), T.StructField("approach", T.StringType()),
-        *[T.StructField(c, T.DoubleType()) for c in ("acc", "precision", "recall", "f1", "auc", "total_time")]])
-    data = [(run_time.strftime("%Y%m%d"), run_time, r["model"], r["approach"], r["acc"], r["precision"],
-             r["recall"], r["f1"], r["auc"], r["total_time"]) for r in rows]
-    return spark.createDataFrame(data, schema)
-
-
-def log_metrics(spark: SparkSession, rows: list[dict], run_time, overwrite: bool = False,
-                table: str = "model_metrics") -> DataFrame:
-    """Append (or, when asked, replace) stamped metric rows in the metrics log table."""
-    return save_table(metric_rows(spark, rows, run_time), table, mode="overwrite" if overwrite else "append")
-
 
-# ---------------------------------------------------------------- training job
+from feira.operators.classification import confusion_counts, threshold_metrics
+from feira.operators.relational import map_values, translate
+from feira.plans.pages import external_reviews
+from feira.plans.review_text import MESSAGE
+from feira.plans.sentiment_model import TEXT, model_name
+from feira.plans.sentiment_search import train_sentiment
+from feira.sources.catalog import save_table
+from feira.sources.releases import current
+from feira.sources.tables import Market
 
-_TRAINED: dict = {}
 
+def sentiment_model(spark: SparkSession, data_dir: str, kind: str = "published") -> PipelineModel:
+    """The current model of this folder's reviews, trained now if there is none; ``trained`` asks for that of the training job."""
+    found = current(spark, model_name(spark, data_dir, kind))
+    return PipelineModel.load(found["model"]) if found else train_sentiment(Market(spark, data_dir)).model
 
-def train_sentiment(spark: SparkSession, data_dir: str, s: SentimentSettings = SentimentSettings(),
-                    save: bool = True, log: bool = True) -> TrainedSentiment:
-    """Search, evaluate (five folds and hold-out), refit on training rows, save and log."""
-    import datetime as dt
 
-    m = Market(spark, data_dir)
-    corpus = labelled_corpus(m.order_reviews, s).cache()
-    train = corpus.where(F.col("split") == "train").drop("split")
-    test = corpus.where(F.col("split") == "test").drop("split")
-    prep = preparation_stage(m.stem_rules)
-    run_time = dt.datetime.now().replace(microsecond=0)
-
-    t0 = time.perf_counter()
-    best, oof, prepared = search_classifier(prep, train, s)
-    cv_rows = fold_metrics(oof).where("fold = 0").first()
-    cv_time = time.perf_counter() - t0
-    model = PipelineModel([prep, *fit_prepared(prepared.drop("fold"), s, best)])
-    t0 = time.perf_counter()
-    hold = binary_report(scored(model, test)).first()
-    hold_time = time.perf_counter() - t0
-    corpus.unpersist()
-
-    metrics = [
-        {"approach": "cross_validation", "accuracy": cv_rows["accuracy"], "precision": cv_rows["precision"],
-         "recall": cv_rows["recall"], "f1": cv_rows["f1"], "auc": cv_rows["auc"], "n_rows": cv_rows["n_rows"],
-         "total_time": cv_time},
-        {"approach": "holdout", "accuracy": hold["accuracy"], "precision": hold["precision"],
-         "recall": hold["recall"], "f1": hold["f1"], "auc": hold["auc"], "n_rows": hold["n_rows"],
-         "total_time": hold_time},
-    ]
-    trained = TrainedSentiment(model, s, best, metrics)
-    if save:
-        key = input_fingerprint(spark, [table_path(data_dir, "order_reviews"), table_path(data_dir, "stem_rules")], s)
-        for name in (f"sentiment-{key}", "sentiment"):
-            save_model(spark, name, model, best)
-    if log:
-        log_metrics(spark, [{"model": "logistic_regression", "approach": r["approach"], "acc": r["accuracy"],
-                             "precision": r["precision"], "recall": r["recall"], "f1": r["f1"], "auc": r["auc"],
-                             "total_time": r["total_time"]} for r in metrics], run_time)
-    _TRAINED[(data_dir, s)] = trained
-    return trained
-
-
-def chosen_params(spark: SparkSession, data_dir: str, s: SentimentSettings = SentimentSettings()) -> dict:
+def chosen_params(spark: SparkSession, data_dir: str) -> dict:
     """The classifier settings chosen by the search for this folder's reviews."""
-    if (data_dir, s) in _TRAINED:
-        return _TRAINED[(data_dir, s)].params
-    key = input_fingerprint(spark, [table_path(data_dir, "order_reviews"), table_path(data_dir, "stem_rules")], s)
-    saved = latest_model(spark, f"sentiment-{key}")
-    if saved:
-        return spark.read.json(f"{saved}/params").first().asDict()
-    return train_sentiment(spark, data_dir, s).params
-
-
-def sentiment_model(spark: SparkSession, data_dir: str, s: SentimentSettings = SentimentSettings()) -> PipelineModel:
-    """The model trained on this folder's reviews: from this process, from storage, or trained now."""
-    if (data_dir, s) in _TRAINED:
-        return _TRAINED[(data_dir, s)].model
-    key = input_fingerprint(spark, [table_path(data_dir, "order_reviews"), table_path(data_dir, "stem_rules")], s)
-    saved = latest_model(spark, f"sentiment-{key}")
-    if saved:
-        return PipelineModel.load(f"{saved}/model")
-    return train_sentiment(spark, data_dir, s).model
+    found = current(spark, model_name(spark, data_dir, "trained"))
+    return spark.read.json(found["params"]).first().asDict() if found else train_sentiment(Market(spark, data_dir)).params
 
 
-def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate, save and log the sentiment model; return its two metric rows."""
-    t = train_sentiment(spark, data_dir)
-    schema = ("approach string, accuracy double, precision double, recall double, f1 double, auc double, "
-              "n_rows bigint")
-    return spark.createDataFrame([(r["approach"], r["accuracy"], r["precision"], r["recall"], r["f1"], r["auc"],
-                                   r["n_rows"]) for r in t.metrics], schema)
-
-
-# ---------------------------------------------------------------- scoring
-
 def sentiment_columns(prediction: str = "prediction", probability: str = "probability") -> list:
     p = F.col(prediction).cast("int")
     conf = F.bround(100.0 * F.get(vector_to_array(probability), p), 2)
@@ -475,8 +69,6 @@ def external_sentiment_accuracy(model: PipelineModel, external: DataFrame, posit
 
 
 def external_sentiment_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from feira.plans.pages import external_reviews
-
     return external_sentiment_accuracy(sentiment_model(spark, data_dir), external_reviews(Market(spark, data_dir)))
 
 
@@ -486,8 +78,6 @@ def score_review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_external_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from feira.plans.pages import external_reviews
-
     m = Market(spark, data_dir)
     return save_table(score_external(sentiment_model(spark, data_dir), external_reviews(m)), "scored_external_reviews")
 
@@ -511,9 +101,6 @@ CATEGORY_ALIASES = {"esporte": "esporte_aventura"}
 
 def sentiment_gap(by_category: DataFrame, translation: DataFrame, aliases: dict | None = None, k: int = 5) -> DataFrame:
     """External minus own mean sentiment per matched category, with ranks and spread."""
-    from feira.operators.relational import map_values, translate
-    from pyspark.sql import Window
-
     aliases = CATEGORY_ALIASES if aliases is None else aliases
     own = by_category.where(F.col("source") == "own").select("category", F.col("mean_sentiment").alias("own_mean"))
     ext = by_category.where(F.col("source") == "external").select(
@@ -537,8 +124,6 @@ def sentiment_gap(by_category: DataFrame, translation: DataFrame, aliases: dict
 
 
 def _scored_sources(spark: SparkSession, data_dir: str):
-    from feira.plans.pages import external_reviews
-
     m = Market(spark, data_dir)
     model = sentiment_model(spark, data_dir)
     return score_reviews(model, m), score_external(model, external_reviews(m)), m

@@ -5,33 +5,29 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.operators.classification import binary_report, confusion_counts, threshold_metrics
-from feira.plans.sentiment import (TEXT, SentimentSettings, chosen_params, _balanced_weights, fit_pipeline, fit_prepared,
-                                   fit_vectorizer, fold_metrics, labelled_corpus, log_metrics, metric_rows, out_of_fold,
-                                   preparation_stage, save_model, scored, search_classifier, sentiment_model, train_sentiment,
-                                   with_folds)
+from feira.operators.classification import binary_report
+from feira.plans.sentiment import chosen_params, sentiment_model
+from feira.plans.sentiment_model import (TEXT, SentimentSettings, balanced_weights, fit_all, fit_counts, fit_pipeline, fit_vectorizer,
+                                         fold_metrics, labelled_corpus, log_metrics, logistic, metric_rows, model_name, naive_bayes,
+                                         out_of_fold, preparation_stage, save_model, scored, vectorizer_stages, vocabularies, with_folds)
+from feira.plans.sentiment_search import TEXT_GRID, tune_text_settings
 from feira.session import cut_lineage
 from feira.sources.tables import Market
 
 
 def _train_test(m: Market, s: SentimentSettings):
-    corpus = labelled_corpus(m.order_reviews, s).cache()
+    corpus = labelled_corpus(m.order_reviews, s)
     return corpus.where(F.col("split") == "train").drop("split"), corpus.where(F.col("split") == "test").drop("split")
 
 
-def _best_params(spark, data_dir, s):
-    return chosen_params(spark, data_dir, s)
-
-
 def cross_validated_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five stratified folds of training rows, each scored once by the pipeline fitted on
     the other four; fold rows plus a fold-0 summary with pooled out-of-fold AUC."""
@@ -39,41 +35,46 @@ def cross_validated_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame
     m = Market(spark, data_dir)
     train, _ = _train_test(m, s)
     prep = preparation_stage(m.stem_rules)
-    params = _best_params(spark, data_dir, s)
+    params = chosen_params(spark, data_dir)
     return fold_metrics(out_of_fold(prep, with_folds(train, s), s, params))
 
 
-def learning_curve_job(spark: SparkSession, data_dir: str, fractions=None) -> DataFrame:
-    """Training and validation accuracy as the fitted share of each fold's training part
-    grows from 10% to 100% (nested subsets chosen by a seeded hash)."""
-    s = SentimentSettings()
-    fractions = fractions or [round(0.1 * i, 1) for i in range(1, 11)]
-    m = Market(spark, data_dir)
+LEVELS = 10
+
+
+def learning_curve(m: Market, params: dict, s: SentimentSettings = SentimentSettings()) -> DataFrame:
+    """Training and validation accuracy as the fitted share of each fold's training part grows from a tenth to all of it.
+
+    A seeded hash puts every row on a level, and a share of f tenths holds the levels up to f. One count gives the vocabularies
+    of all 50 nested subsets, and one grouped job scores all fits.
+    """
     train, _ = _train_test(m, s)
-    folded = with_folds(train, s).withColumn(
-        "__u", F.pmod(F.xxhash64(F.lit(s.seed + 2), F.col(TEXT), F.col("label")), F.lit(1_000_000)) / 1_000_000.0)
-    prep = preparation_stage(m.stem_rules)
-    # The text is prepared once and stored; every subset fits and scores from its terms.
-    prepared = cut_lineage(prep.transform(folded))
-    params = _best_params(spark, data_dir, s)
-
-    def one(job):
-        f, k = job
-        fit_rows = prepared.where((F.col("fold") != k) & (F.col("__u") < f))
-        held = prepared.where(F.col("fold") == k)
-        model = PipelineModel(fit_prepared(fit_rows, s, params))
-        tr = threshold_metrics(confusion_counts(scored(model, fit_rows)), rounded=False).first()
-        va = threshold_metrics(confusion_counts(scored(model, held)), rounded=False).first()
-        return (float(f), k, tr["n_rows"], tr["accuracy"], va["accuracy"])
-
-    jobs = [(f, k) for f in fractions for k in range(s.folds)]
-    with ThreadPoolExecutor(max_workers=s.parallelism) as pool:
-        rows = list(pool.map(one, jobs))
-    df = spark.createDataFrame(rows, "fraction double, fold int, n bigint, train_acc double, val_acc double")
-    return df.groupBy("fraction").agg(
-        F.avg("n").alias("train_size"), F.avg("train_acc").alias("train_mean"),
-        F.stddev_pop("train_acc").alias("train_std"), F.avg("val_acc").alias("val_mean"),
-        F.stddev_pop("val_acc").alias("val_std"))
+    level = F.pmod(F.xxhash64(F.lit(s.seed + 2), F.col(TEXT), F.col("label")), F.lit(LEVELS)) + 1
+    folded = with_folds(train, s).withColumn("level", level.cast("int"))
+    prepared = cut_lineage(preparation_stage(m.stem_rules).transform(folded))
+    counts = {(r.fold, r.level, r.label): r["count"] for r in prepared.groupBy("fold", "level", "label").count().collect()}
+    fits, vectors = {}, {}
+    for (k, f), (terms, idf) in vocabularies(prepared, s, "fold", s.folds, "level", LEVELS).items():
+        labels = {y: sum(n for (g, at, label), n in counts.items() if g != k and at <= f and label == y) for y in (0, 1)}
+        vectors[k, f] = PipelineModel(vectorizer_stages(terms, idf))
+        if sum(labels.values()):
+            rows = balanced_weights(vectors[k, f].transform(prepared.where((F.col("fold") != k) & (F.col("level") <= f))), labels)
+            fits[k, f] = lambda rows=rows: logistic(params).fit(rows)
+    parts = {}
+    for (k, f), fit in fit_all(fits, s.parallelism).items():
+        for part, chosen in (("train", (F.col("fold") != k) & (F.col("level") <= f)), ("val", F.col("fold") == k)):
+            parts[k, f, part] = fit.transform(vectors[k, f].transform(prepared.where(chosen)))
+    found = fit_counts(parts)
+    rows = [(f / LEVELS, found[k, f, "train"]["n_rows"], found[k, f, "train"]["accuracy"], found.get((k, f, "val"), {}).get("accuracy"))
+            for k, f in fits]
+    fitted = m.spark.createDataFrame(rows, "fraction double, n bigint, train_acc double, val_acc double")
+    return fitted.groupBy("fraction").agg(
+        F.avg("n").alias("train_size"), F.avg("train_acc").alias("train_mean"), F.stddev_pop("train_acc").alias("train_std"),
+        F.avg("val_acc").alias("val_mean"), F.stddev_pop("val_acc").alias("val_std"))
+
+
+def learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning_curve(Market(spark, data_dir), chosen_params(spark, data_dir))
 
 
 def _training_features(m: Market, s: SentimentSettings):
@@ -81,7 +82,7 @@ def _training_features(m: Market, s: SentimentSettings):
     prep = preparation_stage(m.stem_rules)
     prepared = prep.transform(train).cache()
     stages = fit_vectorizer(prepared, s)
-    feats = _balanced_weights(PipelineModel(stages).transform(prepared)).cache()
+    feats = balanced_weights(PipelineModel(stages).transform(prepared)).cache()
     return prep, stages, feats, test
 
 
@@ -109,8 +110,7 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str, s: SentimentSettings = S
     m = Market(spark, data_dir)
     train, test = _train_test(m, s)
     prep = preparation_stage(m.stem_rules)
-    model = fit_pipeline(prep, train, s, {}, NaiveBayes(featuresCol="features", labelCol="label",
-                                                        modelType="gaussian"))
+    model = fit_pipeline(prep, train, s, {}, naive_bayes())
     return binary_report(scored(model, test))
 
 
@@ -119,30 +119,20 @@ def fit_naive_bayes_sentiment_job(spark: SparkSession, data_dir: str) -> DataFra
     return fit_naive_bayes(spark, data_dir)
 
 
-def tune_sentiment_vectorizer_job(spark: SparkSession, data_dir: str, grid=((500, 7, 0.4),)) -> DataFrame:
+def tune_sentiment_vectorizer_job(spark: SparkSession, data_dir: str, grid=TEXT_GRID) -> DataFrame:
     """Five-fold mean F1 of the whole pipeline per vectoriser setting; the best one is
-    refitted on all labelled rows and saved as the current model."""
+    refitted on all labelled rows and published for scoring jobs."""
     base = SentimentSettings()
     m = Market(spark, data_dir)
     train, _ = _train_test(m, base)
     prep = preparation_stage(m.stem_rules)
-    params = _best_params(spark, data_dir, base)
-    rows = []
-    for max_features, min_df, max_df in grid:
-        s = replace(base, max_features=max_features, min_df=min_df, max_df=max_df)
-        folds = fold_metrics(out_of_fold(prep, with_folds(train, s), s, params)).where("fold > 0")
-        mean_f1 = folds.agg(F.avg(F.coalesce(F.col("f1"), F.lit(0.0)))).first()[0]
-        rows.append((max_features, min_df, float(max_df), float(mean_f1)))
-    best = sorted(rows, key=lambda r: (-r[3], r[0], r[1], r[2]))[0]
-    s = replace(base, max_features=best[0], min_df=best[1], max_df=best[2])
-    labelled = labelled_corpus(m.order_reviews, s).drop("split")
-    refit = fit_pipeline(prep, labelled, s, params)
-    save_model(spark, "sentiment", refit, params)
-    df = spark.createDataFrame(rows, "max_features int, min_df int, max_df double, mean_f1 double")
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.desc("mean_f1"), "max_features", "min_df", "max_df")
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+    params = chosen_params(spark, data_dir)
+    rows = tune_text_settings(prep, with_folds(train, base), base, params, grid)
+    s = replace(base, max_features=rows[0][0], min_df=rows[0][1], max_df=rows[0][2])
+    refit = fit_pipeline(prep, labelled_corpus(m.order_reviews, s).drop("split"), s, params)
+    save_model(spark, [model_name(spark, data_dir, "published")], refit, params)
+    return spark.createDataFrame([(*row, rank) for rank, row in enumerate(rows, 1)],
+                                 "max_features int, min_df int, max_df double, mean_f1 double, rank int")
 
 
 def model_report_job(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
@@ -152,12 +142,11 @@ def model_report_job(spark: SparkSession, data_dir: str, overwrite: bool = False
     m = Market(spark, data_dir)
     train, test = _train_test(m, s)
     prep = preparation_stage(m.stem_rules)
-    params = _best_params(spark, data_dir, s)
+    params = chosen_params(spark, data_dir)
     run_time = dt.datetime.now().replace(microsecond=0)
     rows = []
     for name, factory in (("logistic_regression", None),
-                          ("gaussian_naive_bayes", lambda: NaiveBayes(featuresCol="features", labelCol="label",
-                                                                      modelType="gaussian"))):
+                          ("gaussian_naive_bayes", naive_bayes)):
         t0 = time.perf_counter()
         cv = fold_metrics(out_of_fold(prep, with_folds(train, s), s, params, factory)).where("fold = 0").first()
         cv_time = time.perf_counter() - t0
@@ -182,7 +171,7 @@ def keep_top_features(model: PipelineModel, k: int = 50):
 
 
 def keep_top_features_job(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    model = sentiment_model(spark, data_dir)
+    model = sentiment_model(spark, data_dir, "trained")
     kept, vocab, coef = keep_top_features(model, k)
     return spark.createDataFrame([(i, vocab[i], float(abs(coef[i]))) for i in kept],
                                  "position int, term string, importance double")
@@ -201,9 +190,9 @@ def save_and_reload_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Market(spark, data_dir)
     train, _ = _train_test(m, s)
     prep = preparation_stage(m.stem_rules)
-    params = _best_params(spark, data_dir, s)
+    params = chosen_params(spark, data_dir)
     model = fit_pipeline(prep, train, s, params)
-    path = save_model(spark, "sentiment_reload_check", model, params)
+    path = save_model(spark, [model_name(spark, data_dir, "reloaded")], model, params)
     docs = labelled_corpus(m.order_reviews, s).drop("split")
     before = model.transform(docs).select(F.col(TEXT).alias("review_comment_message"), "label",
                                           F.col("prediction").cast("int").alias("prediction_before"))

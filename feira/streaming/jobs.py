@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feira.plans.commerce import enrich_orders
 from feira.plans.review_text import MESSAGE, clean_reviews
-from feira.plans.sentiment import TEXT, sentiment_columns, sentiment_model
+from feira.plans.sentiment import sentiment_columns, sentiment_model
+from feira.plans.sentiment_model import TEXT
 from feira.session import shared_dir
 from feira.sources.tables import SCHEMAS, table_path
 from feira.streaming.batches import earlier_batches, latest_per_key, latest_rows, write_batch

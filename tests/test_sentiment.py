@@ -11,9 +11,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from feira.plans import sentiment, sentiment_eval
-from feira.plans.sentiment import (SentimentSettings, labelled_corpus, out_of_fold, preparation_stage, vocabularies,
-                                   with_folds)
+from feira.plans import sentiment, sentiment_eval, sentiment_search
+from feira.plans.sentiment_model import (TEXT, SentimentSettings, fit_prepared, labelled_corpus, out_of_fold, preparation_stage, scored,
+                                         vocabularies, with_folds)
 from feira.sources.tables import Market
 
 # (fold, terms): repeated terms, a one-term document and an empty one included.
@@ -45,6 +45,11 @@ def test_vocabulary_and_idf_match_brute_force(spark):
     assert whole[0] == expected[0]
     assert whole[1] == pytest.approx(expected[1])
     per_fold = vocabularies(rows, s, "fold", 3)
+    levelled = rows.withColumn("level", F.when(F.size("terms") < 3, 1).otherwise(F.size("terms") - 1))
+    nested = vocabularies(levelled, s, "fold", 3, "level", 3)
+    for k, level in nested:
+        expected = _brute_force([t for f, t in DOCS if f != k and len(t) <= level + 1], s)
+        assert nested[k, level][0] == (expected[0] or [""])
     for k in range(3):
         expected = _brute_force([t for f, t in DOCS if f != k], s)
         assert per_fold[k][0] == expected[0]
@@ -62,7 +67,7 @@ def test_folds_are_stratified_and_cover_every_row_once(corpus):
     s, train = corpus
     folded = with_folds(train, s)
     assert folded.count() == train.count()
-    assert folded.select(sentiment.TEXT, "label").distinct().count() == train.count()
+    assert folded.select(TEXT, "label").distinct().count() == train.count()
     per = {(r["fold"], r["label"]): r["count"] for r in folded.groupBy("fold", "label").count().collect()}
     for label in (0, 1):
         sizes = [per.get((k, label), 0) for k in range(s.folds)]
@@ -79,7 +84,7 @@ def test_out_of_fold_scores_each_training_row_once(spark, medium, corpus):
 
 
 def test_trained_model_beats_majority_on_held_out_rows(spark, medium):
-    report = {r["approach"]: r for r in sentiment.train_sentiment_model_job(spark, medium).collect()}
+    report = {r["approach"]: r for r in sentiment_search.train_sentiment_model_job(spark, medium).collect()}
     test = labelled_corpus(Market(spark, medium).order_reviews, SentimentSettings()).where("split = 'test'")
     majority = max(test.where("label = 1").count(), test.where("label = 0").count()) / test.count()
     assert report["holdout"]["accuracy"] > majority
@@ -98,5 +103,48 @@ def test_too_few_documents_for_any_term_fit_an_intercept(spark):
     s = SentimentSettings(min_df=50)
     rows = spark.createDataFrame([(["bom"], 1), (["otimo"], 1), (["ruim"], 0)], "terms array<string>, label int")
     params = {"regParam": 0.1, "elasticNetParam": 0.0, "weightCol": "unit_weight"}
-    model = PipelineModel(sentiment.fit_prepared(rows, s, params))
-    assert [r.prediction for r in sentiment.scored(model, rows).collect()] == [1, 1, 1]
+    model = PipelineModel(fit_prepared(rows, s, params))
+    assert [r.prediction for r in scored(model, rows).collect()] == [1, 1, 1]
+
+
+def test_draws_are_distinct_and_repeatable():
+    space = sentiment_search.SPACES["logistic_regression"]
+    draws = sentiment_search.draw_settings(space, 10, 1)
+    assert len({tuple(d.items()) for d in draws}) == 10 and draws == sentiment_search.draw_settings(space, 10, 1)
+    assert len(sentiment_search.draw_settings(space, 500, 1)) == 80
+    assert sentiment_search.draw_settings({}, 10, 1) == [{}]
+
+
+def test_search_ranks_every_setting_and_saves_the_best_fits(spark, medium):
+    found = sentiment_search.search_sentiment_classifiers_job(spark, medium).collect()
+    assert sorted((r.model, r.draw) for r in found) == [*[("logistic_regression", d) for d in range(1, 11)], ("naive_bayes", 1)]
+    own = sorted((r for r in found if r.c), key=lambda r: r["rank"])
+    assert own == sorted(own, key=lambda r: (-r.mean_accuracy, r.draw)) and [r["rank"] for r in own] == list(range(1, 11))
+    labels = Market(spark, medium).order_reviews
+    train = labelled_corpus(labels, SentimentSettings()).where("split = 'train'")
+    share = train.where("label = 1").count() / train.count()
+    assert own[0].mean_accuracy > max(share, 1 - share)
+    for name, kind in (("logistic_regression", "LogisticRegression"), ("naive_bayes", "NaiveBayes")):
+        assert type(sentiment.sentiment_model(spark, medium, name).stages[-1]).__name__.startswith(kind)
+
+
+def test_released_model_is_used_from_then_on(spark, medium):
+    before = sentiment.sentiment_model(spark, medium)
+    report = {r.approach: r for r in sentiment_search.release_sentiment_model_job(spark, medium).collect()}
+    after = sentiment.sentiment_model(spark, medium)
+    assert after.uid != before.uid == sentiment.sentiment_model(spark, medium, "trained").uid
+    corpus = labelled_corpus(Market(spark, medium).order_reviews, SentimentSettings())
+    n = corpus.count()
+    positive = corpus.where("label = 1").count() / n
+    assert report["final"].n_rows == n == report["cross_validation"].n_rows + report["holdout"].n_rows
+    assert report["final"].accuracy > max(positive, 1 - positive)
+
+
+def test_learning_curve_grows_over_nested_parts(spark, medium):
+    rows = sentiment_eval.learning_curve_job(spark, medium).orderBy("fraction").collect()
+    assert [r.fraction for r in rows] == [k / 10 for k in range(1, 11)]
+    sizes = [r.train_size for r in rows]
+    assert sizes == sorted(set(sizes))
+    train = labelled_corpus(Market(spark, medium).order_reviews, SentimentSettings()).where("split = 'train'").count()
+    assert sizes[-1] == 0.8 * train
+    assert all(0.5 < r.val_mean <= 1 and r.val_std >= 0 for r in rows) and rows[-1].val_mean > rows[0].val_mean
