@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.session import warehouse_dir
@@ -16,4 +18,5 @@ def review_csv_round_trip(m: Market, path: str) -> DataFrame:
 
 
 def review_csv_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_csv_round_trip(Market(spark, data_dir), f"{warehouse_dir(spark).rstrip('/')}/exports/order_reviews_csv")
+    """Each run exports to a folder of its own, so that earlier results stay readable."""
+    return review_csv_round_trip(Market(spark, data_dir), f"{warehouse_dir(spark).rstrip('/')}/exports/order_reviews_csv-{uuid.uuid4().hex}")

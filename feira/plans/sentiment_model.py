@@ -12,7 +12,6 @@ A fitted model is one ``PipelineModel``:
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Callable, Hashable
 from concurrent.futures import ThreadPoolExecutor
@@ -36,7 +35,7 @@ from feira.plans.review_text import MESSAGE, label_reviews, split_column
 from feira.session import cut_lineage
 from feira.sources.catalog import save_table
 from feira.sources.releases import new_location, publish
-from feira.sources.tables import table_path
+from feira.sources.tables import input_digest
 
 TEXT = "text"
 
@@ -263,14 +262,7 @@ PARAMS = "c double, penalty string, class_weight string, regParam double, elasti
 
 def model_name(spark: SparkSession, data_dir: str, kind: str) -> str:
     """The name under which models of these reviews are stored; it changes with the files, so that an old model is not reused."""
-    jvm = spark.sparkContext._jvm
-    digest = hashlib.sha1()
-    for table in ("order_reviews", "stem_rules"):
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        summary = fs.getContentSummary(path)
-        digest.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{fs.getFileStatus(path).getModificationTime()}".encode())
-    return f"models/{kind}-{digest.hexdigest()[:16]}"
+    return f"models/{kind}-{input_digest(spark, data_dir, ('order_reviews', 'stem_rules'))}"
 
 
 def save_model(spark: SparkSession, names: list[str], model: PipelineModel, params: dict | None = None) -> str:

@@ -29,11 +29,16 @@ def publish(spark: SparkSession, name: str, locations: dict[str, str]) -> None:
     spark.createDataFrame(list(locations.items()), "part string, location string").coalesce(1).write.json(manifest)
 
 
+def completed(spark: SparkSession, parent: str) -> list[str]:
+    """The folders below ``parent`` that were written to the end, in the order of their names."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def current(spark: SparkSession, name: str) -> dict[str, str]:
     """Where the parts of the current release are; empty before the first one."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_root(spark, name)}/manifests/*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    manifests = sorted(f.getPath().getParent().toString() for f in found or [])
+    manifests = completed(spark, f"{_root(spark, name)}/manifests")
     return {r.part: r.location for r in spark.read.schema("part string, location string").json(manifests[-1]).collect()} if manifests else {}
 
 

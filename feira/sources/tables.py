@@ -6,6 +6,8 @@ Catalyst prunes columns and pushes filters into the scan for every job built on
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,6 +126,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_digest(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """A digest of the stored tables' paths, sizes and times, which changes when their files do."""
+    jvm = spark.sparkContext._jvm
+    digest = hashlib.sha1()
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(path)
+        digest.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{fs.getFileStatus(path).getModificationTime()}".encode())
+    return digest.hexdigest()[:16]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one stored table as parquet."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -17,32 +17,16 @@ def batch_folder(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def earlier_batches(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (None if nothing was written yet)."""
-    if not path_exists(spark, table_dir):
-        return None
-    df = spark.read.parquet(table_dir)
-    return df.where(F.col(BATCH) < batch_id)
-
-
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
 
 
-def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key of stored batch rows, the row of the latest batch that wrote it
-    (without the batch column). One aggregation; each task keeps one candidate per key."""
+def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """For each key, the row of the latest batch that wrote it (without the batch column).
+
+    One aggregation; each task keeps one candidate per key.
+    """
+    df = spark.read.parquet(table_dir)
     cols = [c for c in df.columns if c != BATCH]
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col(BATCH)).alias("__r"))
     return best.select(*keys, "__r.*").select(*cols)
-
-
-def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """For each key, the row of the latest batch that wrote it."""
-    return latest_rows(spark.read.parquet(table_dir), keys)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,9 @@ from feira.plans.review_text import MESSAGE, clean_reviews
 from feira.plans.sentiment import sentiment_columns, sentiment_model
 from feira.plans.sentiment_model import TEXT
 from feira.session import shared_dir
+from feira.sources.buckets import read_buckets, upsert
 from feira.sources.tables import SCHEMAS, table_path
-from feira.streaming.batches import earlier_batches, latest_per_key, latest_rows, write_batch
+from feira.streaming.batches import latest_per_key, write_batch
 
 
 def _source(spark: SparkSession, table: str, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -36,29 +36,19 @@ def enrich_orders_stream(spark: SparkSession, source_dir: str, table_dir: str, c
                          interval: str | None = None) -> StreamingQuery:
     """Enrich order rows as files land and upsert them by ``order_id``.
 
-    Per micro-batch: enrich and de-duplicate the batch, drop rows identical to the
-    current (latest stored) version of their order, and write the rest as the batch's
-    own folder. Only stored rows of orders present in the batch are compared, so the
-    comparison shuffles the batch's keys rather than the whole history.
+    A micro-batch reads and rewrites only the hash buckets of its orders, however long the history. A repeated batch changes nothing.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = enrich_orders(batch)
-        earlier = earlier_batches(batch.sparkSession, table_dir, batch_id)
-        if earlier is not None:
-            touched = earlier.join(rows.select("order_id"), "order_id", "left_semi")
-            current = latest_rows(touched, ["order_id"])
-            same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(current[c]) for c in rows.columns])
-            rows = rows.join(current, same, "left_anti")
-        write_batch(rows, table_dir, batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        upsert(enrich_orders(batch), table_dir, ["order_id"], batch_id)
 
     writer = (_source(spark, "shop_orders", source_dir, max_files_per_trigger).writeStream
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
+              .foreachBatch(update).option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now, interval).start()
 
 
 def enriched_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current enriched order table: the latest version of every order."""
-    return latest_per_key(spark, table_dir, ["order_id"])
+    return read_buckets(spark, table_dir)
 
 
 def clean_reviews_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

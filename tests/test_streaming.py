@@ -5,11 +5,14 @@ Orders below are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from feira.sources.buckets import read_buckets, upsert
+from feira.sources.releases import completed
 from feira.streaming import jobs
 
 _COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -45,7 +48,23 @@ def test_upsert_follows_latest_version_across_restarts(spark, tmp_path):
     _land(landing, "c.parquet", [_order("o1", "shipped"), _order("o2", None, 2), _order("o3", "invoiced", 3)])
     jobs.enrich_orders_stream(spark, landing, table, ckpt).awaitTermination()
     assert _statuses(spark, table) == {"o1": "shipped", "o2": "created", "o3": "invoiced"}
-    stored = spark.read.parquet(table)
-    assert stored.where("order_id = 'o2'").count() == 1
+    versions = completed(spark, f"{table}/versions")
     jobs.enrich_orders_stream(spark, landing, table, ckpt).awaitTermination()
-    assert spark.read.parquet(table).count() == stored.count()
+    assert completed(spark, f"{table}/versions") == versions
+
+
+def test_update_reads_only_the_buckets_it_touches(spark, tmp_path):
+    table = str(tmp_path / "table")
+    schema = "id int, v string"
+    upsert(spark.createDataFrame([(k, "old") for k in range(200)], schema), table, ["id"], 0, 16)
+    shared = spark.createDataFrame([(7, "new"), (500, None)], schema)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/data/*/*/*.parquet")}
+    upsert(shared, table, ["id"], 1, 16)
+    assert len(glob.glob(f"{table}/data/*1-*/__bucket=*")) <= 2
+    assert all(os.path.getmtime(p) == t for p, t in before.items())
+    rows = {r.id: r.v for r in read_buckets(spark, table).collect()}
+    assert rows == {**{k: "old" for k in range(200)}, 7: "new", 500: None}
+    # A version that is complete is not written again; one without a manifest doesn't count.
+    upsert(spark.createDataFrame([(7, "late")], schema), table, ["id"], 1, 16)
+    spark.createDataFrame([(7, "lost")], schema).write.parquet(f"{table}/data/00000000000000000002-x/__bucket=7")
+    assert {r.id: r.v for r in read_buckets(spark, table).collect()} == rows
