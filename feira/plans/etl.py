@@ -16,6 +16,8 @@ Constraints (per raw table):
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +83,39 @@ def _key_counts(child: DataFrame, column: str) -> DataFrame:
     return child.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
 
 
+def _key_violations(m: Market) -> DataFrame:
+    """Rows that repeat a primary key or refer to none, for all keys at once.
+
+    Every key and every reference to it becomes a row tagged with its table. One count per value, combined before the shuffle, then
+    tells how often a key is declared and how often each table refers to it.
+    """
+    uses = {table: [(table, key)] for table, key in PRIMARY_KEYS.items()}
+    for child, column, parent, _ in FOREIGN_KEYS:
+        uses.setdefault(child, []).append((parent, column))
+    tagged = [m.table(table).select(F.lit(table).alias("source"), F.explode(F.array(*[
+        F.struct(F.lit(parent).alias("parent"), F.col(column).alias("key")) for parent, column in own])).alias("use")).select("source", "use.*")
+        for table, own in uses.items()]
+    declared = F.count_if(F.col("source") == F.col("parent"))
+    children = sorted({child for child, *_ in FOREIGN_KEYS})
+    values = reduce(DataFrame.union, tagged).groupBy("parent", "key").agg(
+        declared.alias("declared"), *[F.count_if((F.col("source") == c) & (F.col("parent") != c)).alias(c) for c in children])
+    lost = (F.col("declared") == 0) | F.col("key").isNull()
+    sums = values.groupBy("parent").agg(F.sum(F.when(F.col("declared") > 1, F.col("declared")).otherwise(0)).alias("repeated"),
+                                        *[F.sum(F.when(lost, F.col(c)).otherwise(0)).alias(c) for c in children])
+    rules = [(table, table, "primary_key", key, "repeated") for table, key in PRIMARY_KEYS.items()]
+    rules += [(parent, child, "foreign_key", column, child) for child, column, parent, _ in FOREIGN_KEYS]
+    found = F.explode(F.array(*[F.when(F.col("parent") == parent, F.struct(
+        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col(count).alias("violations")))
+        for parent, table, rule, column, count in rules]))
+    return sums.select(found.alias("r")).where("r IS NOT NULL").select("r.*")
+
+
 def validate_constraints(m: Market) -> DataFrame:
-    """Rows of the raw tables breaking each rule; one row per (table, rule, column) with
-    at least one violation. Per-row rules take one aggregation per table; key rules one
-    aggregation or anti join each."""
-    spark = m.spark
-    parts = []
+    """Rows of the raw tables breaking each rule; one row per (table, rule, column) with at least one violation.
+
+    Each table is read once for its per-row rules and once for its keys.
+    """
+    parts = [_key_violations(m)]
     for table in RAW_MARKET_TABLES:
         df = m.table(table)
         checks = _row_checks(table, df)
@@ -95,22 +124,8 @@ def validate_constraints(m: Market) -> DataFrame:
                                             F.col(f"__c{i}").alias("violations"))
                                    for i, (rule, col, _) in enumerate(checks)]))
         parts.append(wide.select(F.lit(table).alias("table_name"), rows.alias("r")).select("table_name", "r.*"))
-    for table, key in PRIMARY_KEYS.items():
-        dup = m.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-        parts.append(dup.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit(key).alias("column_name"),
-            "violations"))
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        keys = m.table(parent).select(F.col(pcol).alias(ccol)).distinct()
-        orphans = _key_counts(m.table(child), ccol).join(keys, ccol, "left_anti")
-        parts.append(orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("violations")).select(
-            F.lit(child).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(ccol).alias("column_name"),
-            "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("violations") > 0).select("table_name", "rule", "column_name",
-                                                     F.col("violations").cast("bigint"))
+    return reduce(DataFrame.unionByName, parts).where(F.col("violations") > 0).select(
+        "table_name", "rule", "column_name", F.col("violations").cast("bigint"))
 
 
 def _target_rows(m: Market, table: str) -> DataFrame:

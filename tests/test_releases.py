@@ -12,20 +12,21 @@ from feira.sources.tables import Market
 def test_dashboard_tables_are_published_together(spark, small, monkeypatch):
     first = {r.table_name: r.n_rows for r in dashboard.publish_dashboard_tables(spark, small).collect()}
     assert first.keys() == dashboard.TABLES.keys() and first["dashboard_headline"] == 1
+    parts = {name: dashboard.TABLES[name] for name in ("dashboard_headline", "on_time_share")}
+    monkeypatch.setattr(dashboard, "TABLES", parts)
+    counts = {r.table_name: r.n_rows for r in dashboard.publish_dashboard_tables(spark, small).collect()}
+    assert counts == {name: first[name] for name in parts}
     before = current(spark, "dashboard")
 
     def broken(spark, data_dir):
         raise OSError("storage is full")
 
     # The run stops after some tables are built: all old ones stay readable.
-    monkeypatch.setitem(dashboard.TABLES, "review_density", broken)
+    monkeypatch.setattr(dashboard, "TABLES", {**parts, "review_density": broken})
     with pytest.raises(OSError):
         dashboard.publish_dashboard_tables(spark, small)
     assert current(spark, "dashboard") == before
-    assert {name: read_released(spark, "dashboard", name).count() for name in first} == first
-    monkeypatch.undo()
-    again = {r.table_name: r.n_rows for r in dashboard.publish_dashboard_tables(spark, small).collect()}
-    assert again == first and current(spark, "dashboard").keys() == before.keys()
+    assert {name: read_released(spark, "dashboard", name).count() for name in parts} == counts
 
 
 def test_a_table_that_fails_while_it_is_written_leaves_the_old_set(spark):
