@@ -79,7 +79,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, bytes]]:
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1)):
             data = text.as_buffer().to_pybytes() if text.is_valid else b""
-            held.setdefault(lang.as_py(), []).append(data.lower())
+            held.setdefault(lang.as_py(), []).append(data.lower().replace(b"\t", b" "))
             size += len(data) + 1
             if size >= SHARD_BYTES:
                 yield {lang: b"\n".join(texts) for lang, texts in held.items()}
@@ -105,8 +105,14 @@ class _Phrases:
             self.firsts.append(inside)
             self.hashes.append(running[inside] * np.uint64(0x9E3779B97F4A7C15))
 
-    def words(self, first: int, n: int) -> str:
-        return b" ".join([self.text[a:b] for a, b in zip(self.starts[first:first + n], self.ends[first:first + n])]).decode()
+    def words(self, firsts: np.ndarray, n: int) -> list[bytes]:
+        """The phrases of n words that begin at these words, joined by single spaces."""
+        starts, ends = self.starts[firsts], self.ends[firsts + n - 1]
+        found = [self.text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        letters = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
+        for k in np.flatnonzero(ends - starts != letters[firsts + n] - letters[firsts] + n - 1).tolist():
+            found[k] = b" ".join(found[k].split())
+        return found
 
 
 def _pack(values: np.ndarray, counts: np.ndarray) -> bytes:
@@ -182,13 +188,13 @@ def _count(batches: Iterator[pa.RecordBatch], bitmap) -> Iterator[pa.RecordBatch
                 _, first, counts = np.unique(hashes[passing], return_index=True, return_counts=True)
                 words = firsts[passing[first]]
                 for at in range(0, len(words), 50_000):
-                    names = [phrases.words(k, n) for k in words[at:at + 50_000].tolist()]
-                    yield _counted(lang, names, n, counts[at:at + 50_000])
+                    yield _counted(lang, phrases.words(words[at:at + 50_000], n), n, counts[at:at + 50_000])
 
 
-def _counted(lang: str, names: list[str | None], n: int, uses) -> pa.RecordBatch:
-    columns = ([lang] * len(names), names, [n] * len(names), uses)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _COUNTED)], schema=_COUNTED)
+def _counted(lang: str, names: list[bytes | None], n: int, uses) -> pa.RecordBatch:
+    size = len(names)
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, size), pa.array(names, pa.binary()).cast(pa.string()),
+                                       pa.repeat(pa.scalar(n, pa.int32()), size), pa.array(uses, pa.int64())], schema=_COUNTED)
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_USES) -> DataFrame:
