@@ -30,7 +30,7 @@ from feira.sources.tables import table_path
 SHINGLE_WORDS = 5
 SIMILARITY = 80         # percent
 BANDS, ROWS = 40, 5     # misses a pair at 80 % with a chance of 1 in 7 million
-PLACES = 1 << 22
+PLACES = 1 << 20      # of the ring; a table of their ranks stays in memory
 TILE_SHINGLES = 1 << 20
 
 RESULT = ("n_shingles", "component_id", "kept")
@@ -45,7 +45,7 @@ def _ranks(coordinates: int) -> np.ndarray:
 
 def signature(hashes: np.ndarray, coordinates: int) -> np.ndarray:
     """The circulant MinHash signature of a set of 64-bit hashes that is not empty."""
-    ranks, places = _ranks(coordinates), (hashes >> np.uint64(42)).astype(np.int64)
+    ranks, places = _ranks(coordinates), (hashes >> np.uint64(44)).astype(np.int64)
     least = ranks[places[:4096]].min(axis=0)
     for at in range(4096, len(places), 4096):
         least = np.minimum(least, ranks[places[at:at + 4096]].min(axis=0))
@@ -164,11 +164,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("size"),
                        F.count(F.lit(1)).alias("count"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("sum"))
                   .where("low < high").groupBy("low", "high", "size", "count", "sum").agg(F.min("band").alias("band")))
-    parts = F.ceil(F.col("size") / TILE_SHINGLES).cast("int")
-    part = F.pmod(F.xxhash64("node", F.lit(3)), F.col("parts")).cast("int")
-    tiles = (members.join(open_bands.select("band", parts.alias("parts")), "band").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("node", "component", "band", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+    # The members of a band's largest component only have to meet the others, so they are sent once if the others fit in one part.
+    sizes = (members.join(open_bands.select("band"), "band").groupBy("band", "component").agg(F.sum("n").alias("size"))
+             .groupBy("band").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size")))
+    parts = [F.greatest(F.ceil(n / TILE_SHINGLES), F.lit(1)).cast("int") for n in (F.col("main.size"), F.col("size") - F.col("main.size"))]
+    sizes = sizes.select("band", F.col("main.component").alias("main"), parts[0].alias("main_parts"), parts[1].alias("other_parts"))
+    in_main = F.col("component") == F.col("main")
+    part = F.pmod(F.xxhash64("node", F.lit(3)), F.when(in_main, F.col("main_parts")).otherwise(F.col("other_parts"))).cast("int")
+
+    def tile(x, y):
+        return F.struct(x.cast("int").alias("x"), y.cast("int").alias("y"))
+
+    others = F.sequence(F.lit(0), F.col("other_parts") - 1)
+    meets_main = F.transform(F.sequence(F.lit(0), F.col("main_parts") - 1), lambda p: tile(F.col("part"), -1 - p))
+    meets_others = F.transform(F.filter(others, lambda q: q != F.col("part")), lambda q: tile(F.least("part", q), F.greatest("part", q)))
+    places = F.when(in_main, F.transform(others, lambda q: tile(q, -1 - F.col("part")))).otherwise(F.concat(meets_main, meets_others))
+    tiles = (members.join(sizes, "band").withColumn("part", part).withColumn("tile", F.explode(places))
+             .select("node", "component", "band", "tile.x", "tile.y"))
     bridges = (tiles.join(hashes, "node").groupBy("band", "x", "y")
                .applyInPandas(lambda m: join_components(m, percent), "a long, b long"))
     names = [known.select(F.col("node").alias(c), F.col("component").alias(f"_{c}")) for c in ("a", "b")]

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from feira.llm import near_dedup
 from feira.llm.near_dedup import near_duplicates
 
 
@@ -37,9 +40,11 @@ def corpus():
     return list(enumerate(texts))
 
 
-def test_components_equal_brute_force(spark, documents):
+@pytest.mark.parametrize("tile,sizes", [(near_dedup.TILE_SHINGLES, (2, 5)), (300, (2,))])
+def test_components_equal_brute_force(spark, documents, monkeypatch, tile, sizes):
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", tile)      # small tiles cut the groups into many parts
     rows = corpus()
-    for n in (2, 5):
+    for n in sizes:
         found = near_duplicates(documents(rows), words=n)
         assert sorted(map(tuple, found.collect())) == brute_force(rows, n, 80)
 
