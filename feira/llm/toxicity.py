@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from feira.sources.tables import table_path
 
 WORD = re.compile(r"[^\W\d_]+")
-LEAST_EDITABLE = 5          # letters; shorter words must match exactly
+DISGUISED = re.compile(r"[^\W_]+(?:[*@$!#+|][^\W_]+)*")      # a word in which digits or symbols may stand for letters
+LEAST_EDITABLE = 3          # letters; shorter words must match exactly
 WINDOW_WORDS = 60
 REJECT = 0.7
 FIT_ROWS = 3000             # texts of each label that the lexicon and the weights are fitted on
@@ -29,8 +30,8 @@ LEAST_USE = 4               # a term must be used this often in toxic texts,
 LEAST_RATIO = 20.0          # be this much more frequent there than in others,
 MOST_CHANCE = 1e-4          # and be spread like that by chance with at most this probability
 REPORTING = frozenset("said says wrote called quote quoted dijo llamó dit écrit sagte schrieb".split())
-QUOTED = re.compile(r"""["“„«][^"“”„«»\n]{1,120}["“”»]""")
-CACHED_WORDS = 1_000_000
+QUOTED = re.compile(r"""["“„«][^"“”„«»\n]+["“”»]""")
+CACHED_WORDS = 200_000
 
 
 class TermTrie:
@@ -113,19 +114,19 @@ class ToxicityModel:
         if len(self.seen) > CACHED_WORDS:
             self.seen.clear()
         for word in words.difference(self.seen):
-            self.seen[word] = self.trie.match(word)
+            self.seen[word] = max(map(self.trie.match, {word, *WORD.findall(word)}))
         return {w: weight for w in words if (weight := self.seen[w])}
 
     def features(self, text: str) -> tuple[float, float, float]:
         """1, and the highest sums of direct and of quoted hits within a window, on a logarithmic scale."""
         lower = text.lower()
-        hits = self.hits(set(WORD.findall(lower)))
+        hits = self.hits(set(DISGUISED.findall(lower)))
         if not hits:
             return 1.0, 0.0, 0.0
         quoted = [m.span() for m in QUOTED.finditer(lower)]
         found = {False: [], True: []}
         previous = ["", "", ""]
-        for place, m in enumerate(WORD.finditer(lower)):
+        for place, m in enumerate(DISGUISED.finditer(lower)):
             if m[0] in hits:
                 mention = not REPORTING.isdisjoint(previous) or any(a < m.start() < b for a, b in quoted)
                 found[mention].append((place, hits[m[0]]))

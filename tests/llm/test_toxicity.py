@@ -27,7 +27,7 @@ def test_automaton_finds_terms_within_one_edit(terms, word):
     trie = TermTrie(dict.fromkeys(terms, 1.0))
     assert sorted(trie.within_one_edit(word)) == sorted(t for t in set(terms) if edits(t, word) <= 1)
     if word not in terms:
-        assert bool(trie.match(word)) == any(len(t) >= 5 and edits(t, word) <= 1 for t in terms)
+        assert bool(trie.match(word)) == any(len(t) >= 3 and edits(t, word) <= 1 for t in terms)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,14 @@ def test_held_out_texts_misspellings_and_quotations(spark, documents, corpus):
     assert right >= 0.95 * len(scores)
     assert model.score("what a snarkle, you blorff and dripnosed snarkell") >= 0.7
     assert model.score('he wrote "you snarkel" in the log') < 0.7
+    assert model.score(f'there was "you snarkel, {"and so on, " * 30}" in the log') < 0.7
+    assert model.score("you snark3l, you sn*rkel and w@ggish dripnose!") >= 0.7
+    assert model.trie.match("snark3l") and model.hits({"sn*rkel", "well!snarkel", "a*b"}).keys() == {"sn*rkel", "well!snarkel"}
+
+
+def test_short_terms_are_matched_with_an_edit_unless_the_word_is_known():
+    trie = TermTrie({"zok": 2.0}, frozenset(["zon"]))
+    assert [trie.match(w) for w in ("zok", "zokk", "zak", "zo", "zon", "kok", "zake")] == [2.0, 2.0, 2.0, 2.0, 0.0, 2.0, 0.0]
 
 
 def test_rare_terms_are_learned_and_chance_words_are_not():
