@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feira.sources.tables import table_path
 
@@ -45,6 +46,19 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def _thorough_tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary.removesuffix(".tiktoken") + ".json")
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """The text's ids. The fast tokenizer gives up on very long runs of white space; a slower one takes these texts."""
+    try:
+        return load_tokenizer(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return _thorough_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def closest_fill(counts: dict[int, int], capacity: int) -> list[int]:
     """The lengths, each at most as often as counted, whose sum comes closest to the capacity from below."""
     reached, steps, full = 1, [], 1 << capacity
@@ -127,11 +141,10 @@ class _Packer:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], vocabulary: str, size: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = load_tokenizer(vocabulary)
     packer = _Packer(size, TaskContext.get().partitionId() << 36)
     for batch in batches:
         for doc, text in zip(batch.column(0), batch.column(1)):
-            ids = tokenizer.encode(text.as_py() or "", allowed_special="all")
+            ids = token_ids(text.as_py() or "", vocabulary)
             packer.add(doc.as_py(), np.array([*ids, END_OF_DOCUMENT], "<u4"))
             if len(packer.rows) >= 1000:
                 yield packer.drain()
@@ -146,7 +159,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
     ``start`` is the piece's place in its document, ``offset`` that in its sequence, ``doc_tokens`` the document's length.
     Each document ends with an end token, so null and empty texts have one token. Every sequence has ``size`` tokens but for
     the last ones of a task, whose lengths are powers of two. ``vocabulary`` is a file that every
-    executor can read. ``<|endoftext|>`` in a text is one special token. Repeated rows are packed each by itself; an empty table gives no rows.
+    executor can read, with the same vocabulary as ``.json`` beside it. ``<|endoftext|>`` in a text is one special token. Repeated rows are packed each by itself; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return texts.mapInArrow(lambda b: _pack(b, vocabulary, size), PIECES).withColumnRenamed("doc_id", id_col)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from feira.llm.packing import VOCABULARY, closest_fill, load_tokenizer, pack_documents
+from feira.llm.packing import VOCABULARY, closest_fill, load_tokenizer, pack_documents, token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -52,3 +52,9 @@ def test_empty_table_and_long_text(spark, documents):
     path = os.path.join(FOLDER, VOCABULARY)
     assert pack_documents(documents([]), path).count() == 0
     assert len(load_tokenizer(path).encode_ordinary("word " * 200_000)) == 200_001
+
+
+def test_very_long_white_space():
+    text = "a" + " " * 2_000_000 + "b"
+    reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert token_ids(text, os.path.join(FOLDER, VOCABULARY)) == reference.encode(text, add_special_tokens=False).ids
