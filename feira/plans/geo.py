@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -129,9 +129,18 @@ def cluster_points(geolocation: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(pts)
 
 
-def _kmeans(k: int, seed: int) -> KMeans:
-    # Iterate to convergence so each centre is the mean of its points.
-    return KMeans(k=k, seed=seed, maxIter=300, tol=0.0, initMode="k-means||", featuresCol="features")
+MOST_ITERATIONS = 10_000
+
+
+def fit_kmeans(points: DataFrame, k: int, seed: int, most_iterations: int = MOST_ITERATIONS) -> KMeansModel:
+    """Clusters whose centres are the means of their points: iterates until no centre moves, or raises an error.
+
+    Sums that are added up in another order differ in their last digits, so moves below a billionth of a degree don't count.
+    """
+    model = KMeans(k=k, seed=seed, maxIter=most_iterations, tol=1e-9, initMode="k-means||", featuresCol="features").fit(points)
+    if model.summary.numIter >= most_iterations:
+        raise RuntimeError(f"{k} clusters still move after {most_iterations} iterations")
+    return model
 
 
 def kmeans_elbow(geolocation: DataFrame, k_min: int = 1, k_max: int = 10, seed: int = 42) -> DataFrame:
@@ -147,7 +156,7 @@ def kmeans_elbow(geolocation: DataFrame, k_min: int = 1, k_max: int = 10, seed:
         if k == 1:
             tss = pts.agg((F.var_pop("lat") * F.count("lat") + F.var_pop("lng") * F.count("lng")).alias("w")).first()[0]
             return 1, float(tss or 0.0)
-        return k, float(_kmeans(k, seed).fit(pts).summary.trainingCost)
+        return k, float(fit_kmeans(pts, k, seed).summary.trainingCost)
 
     # The fits are independent Spark jobs; running a few at once keeps the executors busy
     # while each fit's small per-iteration jobs wait on the driver.
@@ -161,7 +170,7 @@ def kmeans_assign(geolocation: DataFrame, k: int = 5, seed: int = 42) -> DataFra
     """Cluster of every distinct in-country point and the centre of its cluster."""
     spark = geolocation.sparkSession
     pts = cluster_points(geolocation)
-    model = _kmeans(k, seed).fit(pts)
+    model = fit_kmeans(pts, k, seed)
     centres = spark.createDataFrame([(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre_lat double, centre_lng double")
     assigned = model.transform(pts).select("lat", "lng", F.col("prediction").cast("int").alias("cluster"))

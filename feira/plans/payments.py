@@ -39,6 +39,18 @@ def order_payments(payments: DataFrame, agg: str = "mean") -> DataFrame:
         F.sum("payment_value").cast("decimal(22,2)").alias("total_value"))
 
 
+def reconcile_payments(m: Market) -> DataFrame:
+    """Every order whose distinct payments don't add up to its distinct items and freight, with the difference to settle."""
+    money = "decimal(22,2)"
+    owed = (m.order_items.dropDuplicates(["order_id", "order_item_id"]).groupBy("order_id")
+            .agg(F.sum(F.col("price") + F.col("freight_value")).cast(money).alias("item_total")))
+    paid = distinct_payments(m.payments).groupBy("order_id").agg(F.sum("payment_value").cast(money).alias("paid_total"))
+    both = owed.join(paid, "order_id", "full").withColumn(
+        "difference", (F.coalesce("paid_total", F.lit(0)) - F.coalesce("item_total", F.lit(0))).cast(money)).where("difference <> 0")
+    status = m.shop_orders.select("order_id", "order_status").dropDuplicates(["order_id"])
+    return both.join(status, "order_id", "left").select("order_id", "order_status", "item_total", "paid_total", "difference")
+
+
 def payment_type_share(payments: DataFrame) -> DataFrame:
     """Payment rows and percent per type, with display names, and rows per order overall."""
     p = distinct_payments(payments)
@@ -155,3 +167,7 @@ def point_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_payment_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_payment_quantiles(Market(spark, data_dir).payments)
+
+
+def reconcile_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_payments(Market(spark, data_dir))
