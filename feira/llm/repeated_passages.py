@@ -23,6 +23,7 @@ from feira.sources.tables import table_path
 
 PHRASE_WORDS = 13
 ANCHOR_WORDS = 5
+HASH_BYTES = 6          # of each phrase, next to its anchor
 
 STRETCHES = "anchor int, id long, start long, phrases binary"
 FACTORS = "id long, start long, words long"
@@ -52,9 +53,10 @@ def _stretches(batches: Iterator[pa.RecordBatch], phrase: int) -> Iterator[pa.Re
                 parts.append((anchors[starts], np.full(len(starts), doc.as_py()), starts, np.diff(starts, append=len(anchors)), phrases))
             if parts:
                 anchors, docs, starts, counts, phrases = map(np.concatenate, zip(*parts))
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32) * 8
-                blobs = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(phrases)])
-                # Half of an anchor is enough to deal stretches out, as phrases are told apart by their own whole hashes.
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32) * HASH_BYTES
+                hashes = np.ascontiguousarray(phrases.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+                blobs = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
+                # Phrases of one anchor are told apart by their own hashes, so half of the anchor is enough to deal them out.
                 yield pa.RecordBatch.from_arrays([pa.array(anchors.astype(np.uint32).view(np.int32)), pa.array(docs, pa.int64()),
                                                   pa.array(starts, pa.int64()), blobs], names=["anchor", "id", "start", "phrases"])
 
@@ -70,8 +72,9 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         anchors, ids, starts = (batch.column(k).to_numpy() for k in range(3))
         blobs = batch.column(3)
-        offsets = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset:blobs.offset + len(blobs) + 1] // 8
-        keys = np.frombuffer(blobs.buffers()[2], np.uint64)[offsets[0]:offsets[-1]]
+        offsets = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset:blobs.offset + len(blobs) + 1] // HASH_BYTES
+        hashes = np.frombuffer(blobs.buffers()[2], np.uint8)[offsets[0] * HASH_BYTES:offsets[-1] * HASH_BYTES]
+        keys = np.pad(hashes.reshape(-1, HASH_BYTES), ((0, 0), (0, 8 - HASH_BYTES))).view("<u8").ravel()
         row = np.repeat(np.arange(len(anchors)), np.diff(offsets))
         if anchors[0] != open_anchor:
             seen_keys, seen_ids = seen_keys[:0], seen_ids[:0]
