@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feira.llm.packing import token_ids
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # The template's own marks, and those of other common templates, which tokenizers may treat as special.
 CONTROLS = (TURN, TEXT, END, "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -102,16 +104,24 @@ _TURN_SCHEMA = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role"
                           ("learned", pa.string()), ("formatted_chars", pa.int64())])
 
 
-def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
+def _count_tokens(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [len(token_ids(f"{TURN}{escape(role or '')}{TEXT}{escape(text or '')}{END}", vocabulary))
+                  for role, text in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], names=[*batch.schema.names, "tokens"])
+
+
+def format_conversations(turns: DataFrame, vocabulary: str, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
     """Windows of ``turns(conv_id, turn, role, text)``: formatted text, loss spans in code points, repeated turns.
 
-    Tokens are estimated as one per four characters plus the marks of a turn. A turn above the budget has a window
-    of its own. Null texts and roles are empty; turns with equal numbers are ordered by role and text, null numbers come
+    Tokens are those of the formatted turns in ``vocabulary``, a file that every executor can read. A turn above the budget has a
+    window of its own. Null texts and roles are empty; turns with equal numbers are ordered by role and text, null numbers come
     first, and repeated rows stay repeated. One conversation streams through one task, so its length is not limited by memory.
+    Other columns are left out, and an empty table has no windows.
     """
-    tokens = F.ceil(F.length(F.coalesce("text", F.lit(""))) / 4) + 3
-    ordered = (turns.select(F.col("conv_id").cast("long"), "turn", "role", "text", tokens.cast("long").alias("tokens"))
-               .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+    counted = rows.mapInArrow(lambda b: _count_tokens(b, vocabulary), "conv_id long, turn long, role string, text string, tokens long")
+    ordered = counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.select("conv_id", "role", "text", "tokens").mapInArrow(
         lambda b: _in_batches(_windows(_turns(b), budget, history), _WINDOW_SCHEMA), WINDOWS)
 
