@@ -30,6 +30,10 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
+# How a private key begins in base64, as a DER sequence with its length. What follows may be wrapped over lines.
+KEY_START = re.compile(r"(?<![A-Za-z0-9])M(?:I[E-L]|[A-H][0-9A-Za-z]C)")
+NOT_TEXT = re.compile(rb"[\x00-\x08\x0e-\x1f\x7f]")
+MOST_KEY_BYTES = 1 << 16
 
 KINDS = ("assign", "access", "hex", "key", "signed", "encoded")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -80,6 +84,30 @@ def is_private_key(data: bytes) -> bool:
     return bool(inner) and len(inner) >= 3 and inner[0] in ((2, b"\0"), (2, b"\1")) and inner[1][0] in (0x02, 0x04, 0x30)
 
 
+def find_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of base64 private keys, which may be wrapped over lines, follow a separator or be followed by other text.
+
+    The first bytes tell how long a DER key is, so just as many digits are decoded.
+    """
+    for m in KEY_START.finditer(text):
+        size = _der_size(text[m.start():m.start() + 8])
+        digits = -(-size * 8 // 6)
+        places = [k for k, c in enumerate(text[m.start():m.start() + 2 * digits], m.start()) if not c.isspace()][:digits]
+        if size and len(places) == digits and is_private_key((decode("".join(text[k] for k in places)) or b"")[:size]):
+            padding = re.compile("={0,2}").match(text, places[-1] + 1)
+            yield m.start(), padding.end()
+
+
+def _der_size(digits: str) -> int:
+    """How many bytes the DER value has that begins with these eight base64 digits; 0 if none does."""
+    head = decode(digits) or b""
+    if len(head) < 6 or head[0] != 0x30:
+        return 0
+    more = head[1] & 0x7F if head[1] & 0x80 else 0
+    size = int.from_bytes(head[2:2 + more]) if more else head[1]
+    return 2 + more + size if more <= 2 and size < MOST_KEY_BYTES else 0
+
+
 def is_signed_token(header: str) -> bool:
     """Whether a token's first part is a JSON object that names a signature algorithm."""
     try:
@@ -89,6 +117,21 @@ def is_signed_token(header: str) -> bool:
     return isinstance(parsed, dict) and isinstance(parsed.get("alg"), str)
 
 
+def _hidden_text(run: str) -> int | None:
+    """Where encoded text with a credential begins in a run of digits: at its start, or after a separator such as ``/`` or ``-``.
+
+    Starts that are a multiple of four apart decode alike, so four attempts cover them all.
+    """
+    starts = [0, *(m.end() for m in re.finditer(r"[/_-]", run))]
+    for own in ([k for k in starts if k % 4 == shift] for shift in range(4)):
+        data = decode(run[own[0]:]) if own else None
+        spans = _by_form(data.decode("latin-1")) if data else None
+        if spans:       # the text reaches back to the last byte that is none
+            begin = max((m.end() for m in NOT_TEXT.finditer(data[:spans[0][0]])), default=0)
+            return next((k for k in own if 3 * (k - own[0]) >= 4 * begin), own[-1])
+    return None
+
+
 def _by_form(text: str) -> list[tuple[int, int, int]]:
     found, lower = [], text.lower()
     if any(word in lower for word in ASSIGN_WORDS):
@@ -106,12 +149,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
                   if is_private_key(decode(re.sub(r"\\n|\s|\\", "", m[1])) or b"")]
     if "eyJ" in text:
         found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1])]
+    found += [(start, 3, end) for start, end in find_keys(text)]
     for m in ENCODED.finditer(text):
         data = decode(m[0])
         if data and is_private_key(data):
             found.append((m.start(), 3, m.end()))
-        elif data and data.isascii() and _by_form(data.decode("ascii")):
-            found.append((m.start(), 5, m.end()))
+        elif (start := _hidden_text(m[0])) is not None:
+            found.append((m.start() + start, 5, m.end()))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(set(found))]
 
 
