@@ -81,16 +81,25 @@ def translate(df: DataFrame, translation: DataFrame, key: str, value: str, out:
     return joined.withColumn(out, F.coalesce(F.col("__v"), F.col(key))).drop("__k", "__v")
 
 
-def map_values(c, mapping: dict, default=None) -> Column:
-    """Dictionary recode of a column; a value missing from the mapping gives ``default``."""
+def map_values(c, mapping: dict, default=None, strict: bool = False) -> Column:
+    """Dictionary recode of a column. A value missing from the mapping gives ``default``, or with ``strict`` an error; null stays null."""
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
     col = F.col(c) if isinstance(c, str) else c
-    out = F.try_element_at(F.create_map(*pairs), col)
+    table = F.create_map(*pairs)
+    if strict:
+        unknown = F.raise_error(F.concat(F.lit("no mapping for "), col.cast("string")))
+        return F.when(col.isNull() | F.map_contains_key(table, F.coalesce(col, F.lit(next(iter(mapping))))), F.try_element_at(table, col)).otherwise(unknown)
+    out = F.try_element_at(table, col)
     return F.coalesce(out, F.lit(default)) if default is not None else out
 
 
+def binary_target(df: DataFrame, column: str, positive, out: str = "target") -> DataFrame:
+    """Replace a column by 1 where it has the positive value and 0 elsewhere, nulls included."""
+    return df.withColumn(out, F.col(column).eqNullSafe(F.lit(positive)).cast("int")).drop(*({column} - {out}))
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Lower-case and trim every column name and replace inner spaces with ``_``; two
     names that become equal are an error rather than a silent overwrite."""

@@ -59,17 +59,30 @@ def column_overview(df: DataFrame, label: str | None = None, max_null_fraction:
     return out
 
 
-def value_shares(shop_orders: DataFrame, top: int | None = None) -> DataFrame:
-    """Orders and percent per order status; null statuses are left out of counts and total.
+def value_counts(df: DataFrame, column: str, hue: str | None = None, top: int | None = None, drop_rarest: int = 0,
+                 count_name: str = "n_rows") -> DataFrame:
+    """Rows and percent per value of a column; nulls are left out of both.
 
-    With ``top`` only the most frequent statuses are returned; the total stays all orders.
+    ``drop_rarest`` leaves that many of the rarest values out before percents are taken. ``top`` returns only the most frequent
+    values, but percents still refer to all. With ``hue``, each value is split by this second column, in percent of the value.
     """
-    o = distinct_orders(shop_orders).where(F.col("order_status").isNotNull())
-    per = o.groupBy("order_status").agg(F.count(F.lit(1)).alias("n_orders"))
-    out = per.select("order_status", "n_orders", share_of_total("n_orders").alias("pct"))
+    present = df.where(F.col(column).isNotNull())
+    totals = present.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+    if drop_rarest:
+        rarest = totals.orderBy(F.asc(count_name), F.desc(column)).limit(drop_rarest)
+        totals = totals.join(rarest, column, "left_anti")
+    shares = totals.select(column, count_name, share_of_total(count_name).alias("pct"))
     if top is not None:
-        out = out.orderBy(F.desc("n_orders"), F.asc("order_status")).limit(top)
-    return out
+        shares = shares.orderBy(F.desc(count_name), F.asc(column)).limit(top)
+    if hue is None:
+        return shares
+    split = present.join(shares.select(column), column, "left_semi").groupBy(column, hue).agg(F.count(F.lit(1)).alias(count_name))
+    return split.select(column, hue, count_name, share_of_total(count_name, [column]).alias("pct"))
+
+
+def value_shares(shop_orders: DataFrame, top: int | None = None) -> DataFrame:
+    """Orders and percent per order status."""
+    return value_counts(distinct_orders(shop_orders), "order_status", top=top, count_name="n_orders")
 
 
 def crosstab_shares(m: Market) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feira.functions.numeric import format_value
-from feira.operators.relational import first_per_key, normalize_columns, pivot_table, split_by_type
+from feira.operators.relational import binary_target, first_per_key, map_values, normalize_columns, pivot_table, split_by_type
+from feira.plans.profiling import value_counts
 from feira.sources.files import geojson_lookup, read_csv_narrowed
 
 
@@ -111,3 +112,22 @@ def test_partitioned_json_round_trip(spark, tmp_path):
     write_json(spark.createDataFrame(rows, schema), path, partition_by=["category"])
     back = read_json(spark, path, schema, multi_line=False)
     assert sorted(tuple(r) for r in back.select(*[f.name for f in schema.fields]).collect()) == sorted(rows)
+
+
+def test_value_counts_with_classes_and_without_rare_values(spark):
+    rows = spark.createDataFrame([("a", 1)] * 6 + [("a", 0)] * 2 + [("b", 1)] * 2 + [("c", 1), ("d", 0), (None, 1)], "v string, y int")
+    counts = lambda **k: {tuple(r)[:-2]: tuple(r)[-2:] for r in value_counts(rows, "v", **k).collect()}
+    assert counts() == {("a",): (8, pytest.approx(800 / 12)), ("b",): (2, pytest.approx(200 / 12)), ("c",): (1, pytest.approx(100 / 12)),
+                        ("d",): (1, pytest.approx(100 / 12))}
+    assert counts(drop_rarest=2) == {("a",): (8, 80.0), ("b",): (2, 20.0)}
+    assert counts(top=1) == {("a",): (8, pytest.approx(800 / 12))}
+    assert counts(hue="y", top=2) == {("a", 1): (6, 75.0), ("a", 0): (2, 25.0), ("b", 1): (2, 100.0)}
+
+
+def test_strict_mapping_and_binary_target(spark):
+    rows = spark.createDataFrame([("x",), (None,)], "v string")
+    assert [r[0] for r in rows.select(map_values("v", {"x": 1}, strict=True)).collect()] == [1, None]
+    with pytest.raises(Exception, match="no mapping for x"):
+        rows.select(map_values("v", {"y": 1}, strict=True)).collect()
+    assert [tuple(r) for r in binary_target(rows, "v", "x").collect()] == [(1,), (0,)]
+    assert binary_target(rows, "v", "x", "v").columns == ["v"]
