@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feira.llm.words import mix
 
 SIGNATURE_LENGTH = 64
-MOST_PIECES = 2 * SIGNATURE_LENGTH      # only reached by very repetitive texts
+MOST_PIECES = 2 * SIGNATURE_LENGTH
 SMALLEST_PIECE = 4
 WINDOW = 7
 BLOCK = 1 << 20
@@ -34,25 +34,33 @@ def _rolling(data: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint32(15))
 
 
+def _pieces(h: np.ndarray, mixed: np.ndarray, width: int) -> np.ndarray:
+    """One value per piece. Of a series of pieces that repeats, only the first counts, so that copies leave room for the rest."""
+    if not len(h):
+        return np.empty(0, np.uint64)
+    starts = np.concatenate([[0], np.flatnonzero(h & np.uint32(width - 1) == width - 1) + 1])
+    pieces = mix(np.add.reduceat(mixed, starts[starts < len(h)]))
+    pairs = pieces + np.concatenate([[np.uint64(0)], pieces[:-1]]) * np.uint64(0x9E3779B97F4A7C15)
+    return pieces[np.sort(np.unique(pairs, return_index=True)[1])]
+
+
 def fingerprint(text: bytes) -> str:
     """``size:signature:signature at twice the size``; an empty text has empty signatures."""
     size = SMALLEST_PIECE
     while size * SIGNATURE_LENGTH < len(text):
         size *= 2
-    data, signatures = np.frombuffer(text, np.uint8), []
+    data = np.frombuffer(text, np.uint8)
     hashes = [_rolling(data[max(0, at - WINDOW + 1):at + BLOCK])[min(at, WINDOW - 1):] for at in range(0, len(data), BLOCK)]
     h = np.concatenate(hashes) if hashes else np.empty(0, np.uint32)
-    while True:     # a text with few boundaries gets smaller pieces
-        ends = np.flatnonzero(h & np.uint32(size - 1) == size - 1) + 1
-        if len(ends) >= SIGNATURE_LENGTH // 2 or size == SMALLEST_PIECE:
-            break
+    mixed = mix(h.astype(np.uint64))
+    pieces = _pieces(h, mixed, size)
+    while len(pieces) < SIGNATURE_LENGTH // 2 and size > SMALLEST_PIECE:        # a text with few boundaries gets smaller pieces
         size //= 2
-    for width in (size, 2 * size):
-        ends = np.flatnonzero(h & np.uint32(width - 1) == width - 1) + 1
-        starts = np.concatenate([[0], ends[:MOST_PIECES - 1]])      # the last piece takes all the rest
-        starts = starts[starts < len(h)]
-        pieces = mix(np.add.reduceat(mix(h.astype(np.uint64)), starts)) if len(h) else np.empty(0, np.uint64)
-        signatures.append(DIGITS[(pieces >> np.uint64(58)).astype(np.int64)].tobytes().decode())
+        pieces = _pieces(h, mixed, size)
+    while len(pieces) > MOST_PIECES:
+        size *= 2
+        pieces = _pieces(h, mixed, size)
+    signatures = [DIGITS[(p >> np.uint64(58)).astype(np.int64)].tobytes().decode() for p in (pieces, _pieces(h, mixed, 2 * size))]
     return f"{size}:{signatures[0]}:{signatures[1]}"
 
 
@@ -65,7 +73,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], texts: int) -> Iterator[pa.
 def add_fingerprints(docs: DataFrame, id_col: str, *text_cols: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per input row: its id, the columns to ``keep``, and each text column's fingerprint in its place.
 
-    A null text counts as empty; equal texts have equal fingerprints.
+    A null text counts as empty; equal texts have equal fingerprints. Texts are read whole, however long. An empty table stays empty.
     """
     rows = docs.select(*[F.col(c).cast("binary") for c in text_cols], id_col, *keep)
     kinds = {**dict(rows.dtypes), **dict.fromkeys(text_cols, "string")}

@@ -32,3 +32,14 @@ def test_blocks_do_not_show():
     tail = fingerprint(long).split(":")[1]
     assert tail[5:] in fingerprint(b"x" + long).split(":")[1]
     assert fingerprint(b"") == "4::"
+
+
+def test_repetitive_texts_that_differ_in_half(spark):
+    rng = random.Random(9)
+    one, two, three = (words(rng, 40) + " " for _ in range(3))
+    rows = [(one * 600 + two * 600, one * 600 + three * 600, one * 500 + two * 700)]
+    docs = spark.createDataFrame(rows, "a string, b string, c string").selectExpr("1 as id", "*")
+    found = add_fingerprints(docs, "id", "a", "b", "c").select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c"))).first()
+    assert found[0] < 0.75 < 0.9 < found[1]
+    assert all(len(part) <= 128 for part in fingerprint((one + two).encode() * 5000).split(":")[1:])
+    assert add_fingerprints(docs.limit(0), "id", "a").count() == 0
