@@ -17,7 +17,7 @@ from feira.operators.classification import binary_report
 from feira.plans.sentiment import chosen_params, sentiment_model
 from feira.plans.sentiment_model import (TEXT, SentimentSettings, balanced_weights, fit_all, fit_counts, fit_pipeline, fit_vectorizer,
                                          fold_metrics, labelled_corpus, log_metrics, logistic, metric_rows, model_name, naive_bayes,
-                                         out_of_fold, preparation_stage, save_model, scored, vectorizer_stages, vocabularies, with_folds)
+                                         out_of_fold, preparation_stage, save_model, scored, training_parts, with_folds)
 from feira.plans.sentiment_search import TEXT_GRID, tune_text_settings
 from feira.session import cut_lineage
 from feira.sources.tables import Market
@@ -52,18 +52,12 @@ def learning_curve(m: Market, params: dict, s: SentimentSettings = SentimentSett
     level = F.pmod(F.xxhash64(F.lit(s.seed + 2), F.col(TEXT), F.col("label")), F.lit(LEVELS)) + 1
     folded = with_folds(train, s).withColumn("level", level.cast("int"))
     prepared = cut_lineage(preparation_stage(m.stem_rules).transform(folded))
-    counts = {(r.fold, r.level, r.label): r["count"] for r in prepared.groupBy("fold", "level", "label").count().collect()}
-    fits, vectors = {}, {}
-    for (k, f), (terms, idf) in vocabularies(prepared, s, "fold", s.folds, "level", LEVELS).items():
-        labels = {y: sum(n for (g, at, label), n in counts.items() if g != k and at <= f and label == y) for y in (0, 1)}
-        vectors[k, f] = PipelineModel(vectorizer_stages(terms, idf))
-        if sum(labels.values()):
-            rows = balanced_weights(vectors[k, f].transform(prepared.where((F.col("fold") != k) & (F.col("level") <= f))), labels)
-            fits[k, f] = lambda rows=rows: logistic(params).fit(rows)
+    subsets = training_parts(prepared, s, "level", LEVELS)
+    fits = fit_all({key: lambda rows=rows: logistic(params).fit(rows) for key, (_, rows) in subsets.items()}, s.parallelism)
     parts = {}
-    for (k, f), fit in fit_all(fits, s.parallelism).items():
+    for (k, f), fit in fits.items():
         for part, chosen in (("train", (F.col("fold") != k) & (F.col("level") <= f)), ("val", F.col("fold") == k)):
-            parts[k, f, part] = fit.transform(vectors[k, f].transform(prepared.where(chosen)))
+            parts[k, f, part] = fit.transform(subsets[k, f][0].transform(prepared.where(chosen)))
     found = fit_counts(parts)
     rows = [(f / LEVELS, found[k, f, "train"]["n_rows"], found[k, f, "train"]["accuracy"], found.get((k, f, "val"), {}).get("accuracy"))
             for k, f in fits]

@@ -16,6 +16,7 @@ import math
 from collections.abc import Callable, Hashable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -202,6 +203,23 @@ def fit_counts(parts: dict[tuple, DataFrame]) -> dict[tuple, dict]:
     return {keys[r.fit]: r.asDict() for r in metrics.collect()}
 
 
+def training_parts(prepared: DataFrame, s: SentimentSettings, level_col: str | None = None, levels: int = 1) -> dict:
+    """For each fold, or fold and level, the vectoriser of the other folds' rows up to that level, and these rows with features and weights.
+
+    Two counts over the prepared rows serve all parts. A part without rows is left out.
+    """
+    level = F.col(level_col) if level_col else F.lit(1)
+    counts = {(r[0], r[1], r[2]): r["count"] for r in prepared.groupBy("fold", level.alias("__l"), "label").count().collect()}
+    parts = {}
+    for key, (terms, idf) in vocabularies(prepared, s, "fold", s.folds, level_col, levels).items():
+        k, most = key if level_col else (key, 1)
+        labels = {y: sum(n for (fold, at, label), n in counts.items() if fold != k and at <= most and label == y) for y in (0, 1)}
+        if sum(labels.values()):
+            vectors = PipelineModel(vectorizer_stages(terms, idf))
+            parts[key] = vectors, balanced_weights(vectors.transform(prepared.where((F.col("fold") != k) & (level <= most))), labels)
+    return parts
+
+
 def out_of_fold(prep: SQLTransformer | None, folded: DataFrame, s: SentimentSettings, params: dict,
                 classifier_factory=None) -> DataFrame:
     """Every training row scored once, by the pipeline fitted on the other folds.
@@ -210,18 +228,12 @@ def out_of_fold(prep: SQLTransformer | None, folded: DataFrame, s: SentimentSett
     then fits and scores from the stored terms.
     """
     prepared = cut_lineage(prep.transform(folded)) if prep else folded
-
-    def one(k: int) -> DataFrame:
-        clf = classifier_factory() if classifier_factory else None
-        model = PipelineModel(fit_prepared(prepared.where(F.col("fold") != k), s, params, clf))
-        return scored(model, prepared.where(F.col("fold") == k)).select("fold", "label", "prediction", "score")
-
-    with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
-        parts = list(pool.map(one, range(s.folds)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = training_parts(prepared, s)
+    models = fit_all({k: lambda rows=rows: (classifier_factory() if classifier_factory else logistic(params)).fit(rows)
+                      for k, (_, rows) in parts.items()}, s.parallelism)
+    return reduce(DataFrame.unionByName, [
+        scored(models[k], vectors.transform(prepared.where(F.col("fold") == k))).select("fold", "label", "prediction", "score")
+        for k, (vectors, _) in parts.items()])
 
 
 def fold_metrics(oof: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators.classification import binary_report
-from feira.plans.sentiment_model import (SentimentSettings, balanced_weights, fit_all, fit_counts, fit_prepared, fold_metrics, labelled_corpus,
+from feira.plans.sentiment_model import (SentimentSettings, fit_all, fit_counts, fit_prepared, fold_metrics, labelled_corpus,
                                          log_metrics, logistic, model_name, naive_bayes, out_of_fold, partitions, preparation_stage, save_model,
-                                         scored, vectorizer_stages, vocabularies, with_folds)
+                                         scored, training_parts, with_folds)
 from feira.session import cut_lineage
 from feira.sources.tables import Market
 
@@ -78,14 +78,10 @@ def search_classifiers(prepared: DataFrame, s: SentimentSettings, spaces: Mappin
     Each fold's features come from a vocabulary of the other folds and are shared by all settings. The fits run side by side,
     and one grouped job scores all of them. Settings are ranked by their mean accuracy over folds, ties by draw.
     """
-    counts = {(r.fold, r.label): r["count"] for r in prepared.groupBy("fold", "label").count().collect()}
-    n_rows = sum(counts.values())
+    n_rows = prepared.count()
     fit_parts, held = {}, {}
-    for k, (terms, idf) in vocabularies(prepared, s, "fold", s.folds).items():
-        vectors = PipelineModel(vectorizer_stages(terms, idf))
-        labels = {y: sum(n for (g, label), n in counts.items() if g != k and label == y) for y in (0, 1)}
-        fit_parts[k] = balanced_weights(vectors.transform(prepared.where(F.col("fold") != k)), labels).select(
-            "label", "features", "balanced_weight", "unit_weight").cache()
+    for k, (vectors, rows) in training_parts(prepared, s).items():
+        fit_parts[k] = rows.select("label", "features", "balanced_weight", "unit_weight").cache()
         held[k] = (vectors.transform(prepared.where(F.col("fold") == k)).select("fold", "label", "features")
                    .coalesce(partitions(n_rows // s.folds)).cache())
     draws = {name: draw_settings(space, s.search_draws, s.seed) for name, space in spaces.items()}
