@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feira.llm import quality
 from feira.llm.quality import Rule, fit_quality, quality_scores_job, score_quality, text_statistics, tree_rules
 
 
