@@ -2,6 +2,9 @@
 
 Toxic documents go first, then exact and near copies. What stays is mixed to the sources' target
 weights and packed. Every stage reads what the one before it has written.
+
+Null and empty texts count as copies of each other, and the one that stays is left out when the sources are mixed by their
+words. Texts are read whole, and further columns are carried along up to packing. An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.numeric import ratio
 from feira.operators.relational import map_values, share_of_total
-from feira.operators.stats import box_stats, letter_values, quantiles
+from feira.operators.stats import box_stats, letter_values
 from feira.sources.catalog import save_table
 from feira.sources.tables import Market
 

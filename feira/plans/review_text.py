@@ -6,7 +6,6 @@ All text work is per-row JVM expressions; only the counting steps shuffle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
