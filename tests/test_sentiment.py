@@ -148,3 +148,38 @@ def test_learning_curve_grows_over_nested_parts(spark, medium):
     train = labelled_corpus(Market(spark, medium).order_reviews, SentimentSettings()).where("split = 'train'").count()
     assert sizes[-1] == 0.8 * train
     assert all(0.5 < r.val_mean <= 1 and r.val_std >= 0 for r in rows) and rows[-1].val_mean > rows[0].val_mean
+
+
+def test_reports_keep_their_laws(spark, medium):
+    folds = {r.fold: r for r in sentiment_eval.cross_validated_metrics_job(spark, medium).collect()}
+    assert sorted(folds) == [0, 1, 2, 3, 4, 5] and folds[0].auc > 0.7
+    assert folds[0].n_rows == sum(folds[k].n_rows for k in range(1, 6))
+    assert folds[0].accuracy == pytest.approx(sum(folds[k].accuracy for k in range(1, 6)) / 5, abs=1e-4)
+    assert sentiment_eval.fit_naive_bayes_sentiment_job(spark, medium).first().auc > 0.6
+    report = sentiment_eval.model_report_job(spark, medium).collect()
+    assert sorted((r.model, r.approach) for r in report) == sorted(
+        (m, a) for m in ("logistic_regression", "gaussian_naive_bayes") for a in ("cross_validation", "test"))
+    assert all(r.anomesdia == r.anomesdia_datetime.strftime("%Y%m%d") and r.total_time > 0 for r in report)
+
+
+def test_term_importances(spark, medium):
+    terms = sentiment.sentiment_model(spark, medium, "trained").stages[1].vocabulary
+    kept = sentiment_eval.keep_top_features_job(spark, medium, k=7).orderBy("position").collect()
+    weights = [abs(w) for w in sentiment.sentiment_model(spark, medium, "trained").stages[-1].coefficients.toArray()]
+    assert [(r.term, r.importance) for r in kept] == [(terms[r.position], weights[r.position]) for r in kept] and len(kept) == 7
+    assert min(r.importance for r in kept) >= max(w for i, w in enumerate(weights) if i not in {r.position for r in kept})
+    ranked = sentiment_eval.feature_importance_job(spark, medium).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, min(30, len(terms)) + 1)) and {r.term for r in ranked} <= set(terms)
+    assert all(a.importance >= b.importance >= 0 for a, b in zip(ranked, ranked[1:]))
+
+
+def test_tuned_model_is_published_and_scores_reviews(spark, medium):
+    before = sentiment.sentiment_model(spark, medium).uid
+    grid = sentiment_eval.tune_sentiment_vectorizer_job(spark, medium, ((500, 7, 0.4), (5, 7, 0.4))).orderBy("rank").collect()
+    assert [r["rank"] for r in grid] == [1, 2] and grid[0].mean_f1 >= grid[1].mean_f1 > 0
+    assert sentiment.sentiment_model(spark, medium).uid != before
+    own = sentiment.score_review_sentiment_job(spark, medium)
+    right = own.where((F.col("sentiment") == 1) == (F.col("review_score") >= 4)).count()
+    assert right >= 0.8 * own.count() and own.where("confidence NOT BETWEEN 50 AND 100").count() == 0
+    by = sentiment.external_sentiment_accuracy_job(spark, medium).collect()
+    assert all(r.accuracy == (r.true_positive + r.true_negative) / r.n_reviews for r in by) and by
