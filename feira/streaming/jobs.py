@@ -19,8 +19,13 @@ from feira.sources.buckets import read_buckets, upsert
 from feira.sources.tables import SCHEMAS, table_path
 from feira.streaming.batches import latest_per_key, write_batch
 
+# When a row's file landed, and its path.
+_LANDED = "__landed"
+
 
 def _source(spark: SparkSession, table: str, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The files of a landing folder as a stream. Unless their number is limited, all that have landed make one micro-batch, so
+    that a long history costs one pass, not one for each of its files."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -32,16 +37,21 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def enrich_orders_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = 1, available_now: bool = True,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
                          interval: str | None = None) -> StreamingQuery:
     """Enrich order rows as files land and upsert them by ``order_id``.
 
-    A micro-batch reads and rewrites only the hash buckets of its orders, however long the history. A repeated batch changes nothing.
+    A micro-batch reads and rewrites only the hash buckets of its orders, however long the history. Of an order's rows in one
+    batch, that of the latest file counts. A repeated batch changes nothing.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        upsert(enrich_orders(batch), table_dir, ["order_id"], batch_id)
+        columns = [c for c in batch.columns if c != _LANDED]
+        latest = batch.groupBy("order_id").agg(F.max_by(F.struct(*columns), _LANDED).alias("__row")).select("__row.*")
+        upsert(enrich_orders(latest), table_dir, ["order_id"], batch_id)
 
-    writer = (_source(spark, "shop_orders", source_dir, max_files_per_trigger).writeStream
+    orders = _source(spark, "shop_orders", source_dir, max_files_per_trigger)
+    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    writer = (orders.select("*", landed.alias(_LANDED)).writeStream
               .foreachBatch(update).option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now, interval).start()
 
@@ -52,7 +62,7 @@ def enriched_orders(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def clean_reviews_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = 1, available_now: bool = True,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
                          interval: str | None = None) -> StreamingQuery:
     """Clean review messages as files land and append them exactly once (file sink with
     a commit log in the checkpoint)."""
@@ -97,7 +107,7 @@ def daily_review_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def score_reviews_stream(spark: SparkSession, model: PipelineModel, source_dir: str, table_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int | None = 1, available_now: bool = True,
+                         checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True,
                          interval: str | None = None) -> StreamingQuery:
     """Score review messages with a fitted sentiment model as files land, and append each row
     exactly once (file sink with a commit log in the checkpoint)."""
@@ -112,7 +122,7 @@ def score_reviews_stream(spark: SparkSession, model: PipelineModel, source_dir:
 # ---------------------------------------------------------------- entries
 
 def _stored_table(spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]) -> str:
-    """Stream a stored table, file by file, into a new folder; return that folder.
+    """Stream a stored table into a new folder; return that folder.
 
     The pattern covers tables stored as one file and as a folder of files. The job is started
     a second time to pick up files that landed during the first run.

@@ -68,3 +68,13 @@ def test_update_reads_only_the_buckets_it_touches(spark, tmp_path):
     upsert(spark.createDataFrame([(7, "late")], schema), table, ["id"], 1, 16)
     spark.createDataFrame([(7, "lost")], schema).write.parquet(f"{table}/data/00000000000000000002-x/__bucket=7")
     assert {r.id: r.v for r in read_buckets(spark, table).collect()} == rows
+
+
+def test_a_history_of_many_files_is_one_batch(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / p) for p in ("landing", "table", "checkpoint"))
+    for day, status in enumerate(("created", "approved", "shipped", "invoiced", "delivered"), 1):
+        _land(landing, f"{9 - day}.parquet", [_order("o1", status), _order(f"own{day}", status, day)])
+    jobs.enrich_orders_stream(spark, landing, table, ckpt).awaitTermination()
+    assert len(completed(spark, f"{table}/versions")) == 1
+    found = _statuses(spark, table)
+    assert found["o1"] == "delivered" and len(found) == 6
