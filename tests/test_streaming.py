@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 
 from feira.sources.buckets import read_buckets, upsert
 from feira.sources.releases import completed
+from feira.sources.tables import SCHEMAS
 from feira.streaming import jobs
 
 _COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -78,3 +79,14 @@ def test_a_history_of_many_files_is_one_batch(spark, tmp_path):
     assert len(completed(spark, f"{table}/versions")) == 1
     found = _statuses(spark, table)
     assert found["o1"] == "delivered" and len(found) == 6
+
+
+def test_daily_scores_of_many_files_are_one_batch(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / p) for p in ("landing", "table", "checkpoint"))
+    day = dt.datetime(2018, 3, 1)
+    reviews = [(f"r{i}", f"o{i}", i % 5 + 1, None, "bom" if i % 2 else None, day, day) for i in range(10)]
+    for i in range(0, 10, 2):
+        spark.createDataFrame(reviews[i:i + 2], SCHEMAS["order_reviews"]).coalesce(1).write.mode("append").parquet(landing)
+    jobs.daily_review_scores_stream(spark, landing, table, ckpt).awaitTermination()
+    assert len(glob.glob(f"{table}/batch_id=*")) == 1
+    assert [tuple(r) for r in jobs.daily_review_scores(spark, table).collect()] == [(day.date(), 10, 5, 3.0)]
