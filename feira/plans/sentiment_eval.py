@@ -17,9 +17,8 @@ from feira.operators.classification import binary_report
 from feira.plans.sentiment import chosen_params, sentiment_model
 from feira.plans.sentiment_model import (TEXT, SentimentSettings, balanced_weights, fit_all, fit_counts, fit_pipeline, fit_vectorizer,
                                          fold_metrics, labelled_corpus, log_metrics, logistic, metric_rows, model_name, naive_bayes,
-                                         out_of_fold, preparation_stage, save_model, scored, training_parts, with_folds)
+                                         out_of_fold, preparation_stage, save_model, scored, store_terms, training_parts, with_folds)
 from feira.plans.sentiment_search import TEXT_GRID, tune_text_settings
-from feira.session import cut_lineage
 from feira.sources.tables import Market
 
 
@@ -51,15 +50,15 @@ def learning_curve(m: Market, params: dict, s: SentimentSettings = SentimentSett
     train, _ = _train_test(m, s)
     level = F.pmod(F.xxhash64(F.lit(s.seed + 2), F.col(TEXT), F.col("label")), F.lit(LEVELS)) + 1
     folded = with_folds(train, s).withColumn("level", level.cast("int"))
-    prepared = cut_lineage(preparation_stage(m.stem_rules).transform(folded))
+    prepared = store_terms(preparation_stage(m.stem_rules), folded)
     subsets = training_parts(prepared, s, "level", LEVELS)
     fits = fit_all({key: lambda rows=rows: logistic(params).fit(rows) for key, (_, rows) in subsets.items()}, s.parallelism)
     parts = {}
     for (k, f), fit in fits.items():
-        for part, chosen in (("train", (F.col("fold") != k) & (F.col("level") <= f)), ("val", F.col("fold") == k)):
-            parts[k, f, part] = fit.transform(subsets[k, f][0].transform(prepared.where(chosen)))
-    found = fit_counts(parts)
-    rows = [(f / LEVELS, found[k, f, "train"]["n_rows"], found[k, f, "train"]["accuracy"], found.get((k, f, "val"), {}).get("accuracy"))
+        held = F.col("fold") == k
+        parts[k, f] = fit.transform(subsets[k, f][0].transform(prepared.where(held | (F.col("level") <= f)).withColumn("held", held)))
+    found = fit_counts(parts, "held")
+    rows = [(f / LEVELS, found[k, f, False]["n_rows"], found[k, f, False]["accuracy"], found.get((k, f, True), {}).get("accuracy"))
             for k, f in fits]
     fitted = m.spark.createDataFrame(rows, "fraction double, n bigint, train_acc double, val_acc double")
     return fitted.groupBy("fraction").agg(
