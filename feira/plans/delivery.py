@@ -75,7 +75,8 @@ def delivery_facts(m: Market, drop_undated: bool = True, duplicates: str = "all"
 def delivery_time_histogram(m: Market, width: int = 5) -> DataFrame:
     """Orders per ``width``-day bin of delivery time; pairs occurring twice are removed first."""
     pairs = drop_all_duplicates(delivery_facts(m).select("order_id", "delivered_days"))
-    h = histogram(pairs, "delivered_days", width, integer=True)
+    # The histogram reads its values several times; stored, they are not built anew from the wide facts each time.
+    h = histogram(cut_lineage(pairs.select("delivered_days")), "delivered_days", width, integer=True)
     return h.select("bin_index", "bin_start", "bin_end", F.col("n").alias("n_orders"))
 
 

@@ -2,11 +2,15 @@
 
 import math
 
-from feira.plans import sentiment_model
+from feira.plans import delivery, sentiment_model
 from feira.plans.sentiment_model import preparation_stage, store_terms
 from feira.sources.tables import Market
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_texts_are_prepared_in_parts_of_bounded_length(spark, small, monkeypatch):
     monkeypatch.setattr(sentiment_model, "TEXTS_PER_TASK", 10)
     # Texts made up for the test.
@@ -17,3 +21,7 @@ def test_texts_are_prepared_in_parts_of_bounded_length(spark, small, monkeypatch
     # Tables of a single part would be joined into one task by a union.
     few = store_terms(preparation_stage(Market(spark, small).stem_rules), rows.limit(3))
     assert few.union(few).rdd.getNumPartitions() == 4
+
+
+def test_delivery_histogram_builds_the_facts_once(spark, small):
+    assert "freight_value" not in _plan(delivery.delivery_time_histogram(Market(spark, small)))
