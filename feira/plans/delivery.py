@@ -85,6 +85,8 @@ def category_delivery_spread(m: Market, categories: Sequence[str] | None = None,
     triples = drop_all_duplicates(
         delivery_facts(m).select("order_id", "delivered_days", "product_category_name")
         .where(F.col("product_category_name").isNotNull()))
+    # Stored, as both the choice of categories and the box statistics read them.
+    triples = cut_lineage(triples.select("product_category_name", "delivered_days"))
     if categories is None:
         sizes = triples.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("__rows"))
         chosen = top_n_per_group(sizes, [], [F.desc("__rows"), F.asc("product_category_name")], top)

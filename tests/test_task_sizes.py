@@ -25,3 +25,7 @@ def test_texts_are_prepared_in_parts_of_bounded_length(spark, small, monkeypatch
 
 def test_delivery_histogram_builds_the_facts_once(spark, small):
     assert "freight_value" not in _plan(delivery.delivery_time_histogram(Market(spark, small)))
+
+
+def test_category_spread_builds_the_facts_once(spark, small):
+    assert "freight_value" not in _plan(delivery.category_delivery_spread(Market(spark, small)))
