@@ -2,7 +2,7 @@
 
 import math
 
-from feira.plans import delivery, sentiment_model
+from feira.plans import delivery, pages, sentiment_model
 from feira.plans.sentiment_model import preparation_stage, store_terms
 from feira.sources.tables import Market
 
@@ -29,3 +29,7 @@ def test_delivery_histogram_builds_the_facts_once(spark, small):
 
 def test_category_spread_builds_the_facts_once(spark, small):
     assert "freight_value" not in _plan(delivery.category_delivery_spread(Market(spark, small)))
+
+
+def test_fetch_queue_holds_no_review_texts(spark, small):
+    assert " AS json" not in _plan(pages.review_fetch_queue(Market(spark, small)))
