@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.plans.etl import order_lines
+from feira.session import cut_lineage
 from feira.sources.releases import current, new_location, publish
 from feira.sources.tables import Market
 
@@ -48,7 +49,8 @@ def remodel(m: Market) -> dict[str, DataFrame]:
         return rows.join(keys.select(F.col("source_id").alias(source), F.col("id").alias(name)), source).drop(source)
 
     raw_orders = m.shop_orders.dropDuplicates(["order_id"])
-    bought = raw_orders.join(m.buyers.select("customer_id", "customer_unique_id"), "customer_id", "left")
+    # Orders with their persons, and below the order lines, are stored, as several tables are built from them.
+    bought = cut_lineage(raw_orders.join(m.buyers.select("customer_id", "customer_unique_id"), "customer_id", "left"))
     persons = store("person_keys", integer_keys(m.buyers.select("customer_unique_id")))
     orders = store("order_keys", integer_keys(bought.where("customer_unique_id IS NOT NULL").select("order_id")))
     products = store("product_keys", integer_keys(m.products.select("product_id"), m.order_items.select("product_id")))
@@ -64,7 +66,7 @@ def remodel(m: Market) -> dict[str, DataFrame]:
     for name, keys, raw, key in (("products", products, m.products, "product_id"), ("sellers", sellers, m.sellers, "seller_id")):
         store(name, keys.withColumnRenamed("source_id", key).join(raw.dropDuplicates([key]), key, "left").withColumnRenamed(key, f"source_{key}"))
 
-    lines = order_lines(m.order_items)
+    lines = cut_lineage(order_lines(m.order_items))
     totals = lines.groupBy("order_id").agg(F.first("order_total").alias("total"))
     stamps = {"purchase_timestamp": "order_purchase_timestamp", "approved_at": "order_approved_at",
               "delivered_carrier_date": "order_delivered_carrier_date", "delivered_customer_date": "order_delivered_customer_date",
@@ -80,8 +82,9 @@ def remodel(m: Market) -> dict[str, DataFrame]:
     items = refer(refer(refer(lines, orders, "order_id", "order"), products, "product_id", "product"), sellers, "seller_id", "seller")
     store("items", items.select(F.col("order").alias("order_id"), F.col("product").alias("product_id"), F.col("seller").alias("seller_id"),
                                 "shipping_limit_date", "price", "quantity", F.col("line_freight").alias("freight")))
-    store("payments", refer(m.payments.distinct(), orders, "order_id", "order").withColumnRenamed("order", "order_id"))
-    store("reviews", refer(m.order_reviews.distinct(), orders, "order_id", "order").withColumnRenamed("order", "order_id"))
+    # Dealt out by order, equal rows meet in the task that joins them, so the rows move once.
+    store("payments", refer(m.payments.repartition("order_id").distinct(), orders, "order_id", "order").withColumnRenamed("order", "order_id"))
+    store("reviews", refer(m.order_reviews.repartition("order_id").distinct(), orders, "order_id", "order").withColumnRenamed("order", "order_id"))
     publish(spark, RELEASE, locations)
     return {name: spark.read.parquet(location) for name, location in current(spark, RELEASE).items()}
 
