@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from feira.functions.calendar import days_between
 from feira.plans.commerce import delivered_orders, distinct_orders
+from feira.session import cut_lineage
 from feira.sources.files import geojson_lookup
 from feira.sources.tables import Market
 
@@ -146,10 +147,12 @@ def kmeans_elbow(geolocation: DataFrame, k_min: int = 1, k_max: int = 10, seed:
     """Within-cluster sum of squares for k = k_min .. k_max (both ends included).
 
     k = 1 is the total sum of squares about the mean, computed exactly by aggregation;
-    larger k come from converged k-means fits on the cached points.
+    larger k come from converged k-means fits on the stored points.
     """
     spark = geolocation.sparkSession
-    pts = cluster_points(geolocation).cache()
+    # A fit keeps its points in memory, ready to use, only if its input isn't cached; from a cached table it would decode every
+    # point again in each of its many iterations. The stored points also lie in fewer, larger parts than a cached table has.
+    pts = cut_lineage(cluster_points(geolocation))
 
     def wcss(k: int) -> tuple[int, float]:
         if k == 1:
@@ -161,7 +164,6 @@ def kmeans_elbow(geolocation: DataFrame, k_min: int = 1, k_max: int = 10, seed:
     # while each fit's small per-iteration jobs wait on the driver.
     with ThreadPoolExecutor(max_workers=4) as pool:
         rows = list(pool.map(wcss, range(k_min, k_max + 1)))
-    pts.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 
 

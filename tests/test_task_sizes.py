@@ -2,7 +2,7 @@
 
 import math
 
-from feira.plans import delivery, pages, sentiment_model
+from feira.plans import delivery, geo, pages, sentiment_model
 from feira.plans.sentiment_model import preparation_stage, store_terms
 from feira.sources.tables import Market
 
@@ -33,3 +33,12 @@ def test_category_spread_builds_the_facts_once(spark, small):
 
 def test_fetch_queue_holds_no_review_texts(spark, small):
     assert " AS json" not in _plan(pages.review_fetch_queue(Market(spark, small)))
+
+
+def test_cluster_fits_share_stored_points_and_keep_them_decoded(spark, small, monkeypatch):
+    points, fit = [], geo.fit_kmeans
+    monkeypatch.setattr(geo, "fit_kmeans", lambda pts, *settings: points.append(pts) or fit(pts, *settings))
+    assert geo.kmeans_elbow(Market(spark, small).geolocation, 2, 3).count() == 2
+    # A fit keeps its points in memory by itself only when they come from a table that isn't cached.
+    assert [p.storageLevel.useMemory for p in points] == [False, False]
+    assert not any("Aggregate" in _plan(p) for p in points)
