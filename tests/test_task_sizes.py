@@ -23,6 +23,13 @@ def test_texts_are_prepared_in_parts_of_bounded_length(spark, small, monkeypatch
     assert few.union(few).rdd.getNumPartitions() == 4
 
 
+def test_fits_sum_large_training_tables_in_few_tasks(spark):
+    rows = spark.createDataFrame([(0, 1.0), (1, 2.0)], "label int, features double")
+    # A fit sums over all parts in each of its iterations; a single part needs no further stage for that.
+    assert sentiment_model.balanced_weights(rows, {0: 90_000, 1: 210_000}).rdd.getNumPartitions() == 1
+    assert sentiment_model.balanced_weights(rows, {0: 900_000, 1: 2_100_000}).rdd.getNumPartitions() == 10
+
+
 def test_delivery_histogram_builds_the_facts_once(spark, small):
     assert "freight_value" not in _plan(delivery.delivery_time_histogram(Market(spark, small)))
 
