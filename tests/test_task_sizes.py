@@ -42,6 +42,10 @@ def test_fetch_queue_holds_no_review_texts(spark, small):
     assert " AS json" not in _plan(pages.review_fetch_queue(Market(spark, small)))
 
 
+def test_pages_and_responses_are_decoded_once(spark, small):
+    assert _plan(pages.external_reviews(Market(spark, small))).count("ArrowEvalPython") == 2
+
+
 def test_cluster_fits_share_stored_points_and_keep_them_decoded(spark, small, monkeypatch):
     points, fit = [], geo.fit_kmeans
     monkeypatch.setattr(geo, "fit_kmeans", lambda pts, *settings: points.append(pts) or fit(pts, *settings))
