@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from feira.llm.mixing import mix_sources, repeat_taken, word_count
 
 
 def water_fill(sizes, share=1.5, most=2.0):
-    """Share out by weight; what passes a limit is shared again among the others."""
+    """Share out by weight; what passes a limit is shared again among the others. Exact, so that a target of half a word stays one."""
+    share, most = Fraction(share), Fraction(most)
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}
-    target, left, active = dict.fromkeys(names, 0.0), share * sum(sizes.values()), set(names)
-    while left > 1e-9 and active:
-        per, left = left / sum(weight[s] for s in active), 0.0
+    target, left, active = dict.fromkeys(names, Fraction(0)), share * sum(sizes.values()), set(names)
+    while left > 0 and active:
+        per, left = left / sum(weight[s] for s in active), Fraction(0)
         for s in list(active):
             target[s] += per * weight[s]
             if target[s] >= most * sizes[s]:
